@@ -79,3 +79,8 @@ def rename_replacing(spark: SparkSession, source: str, target: str) -> None:
     options = spark.sparkContext._gateway.new_array(rename_enum, 1)
     options[0] = rename_enum.OVERWRITE
     fc.rename(src, dst, options)
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)

@@ -44,3 +44,30 @@ def read_report(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """Load a published report ``<directory>/<name>.csv`` under its report schema."""
     path = f"{directory.rstrip('/')}/{name}.csv"
     return spark.read.schema(REPORT_SCHEMAS[name]).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+
+
+def write_report_partitioned(df: DataFrame, directory: str, name: str, by: str) -> list[str]:
+    """Publish one named CSV per value of ``by``: ``<directory>/<by>=<value>/<name>.csv``.
+
+    One Spark write stages every group at once (``partitionBy``); each
+    group's single part file is then moved into its folder, replacing an
+    earlier copy, and the staging folder is removed.
+    """
+    spark = spark_of(df)
+    directory = directory.rstrip("/")
+    staging = f"{directory}/{name}.csv_temp"
+    df.coalesce(1).write.mode("overwrite").partitionBy(by).options(**_CSV_OPTIONS).csv(staging)
+    published = []
+    for group in fs.list_children(spark, staging):
+        if not group.is_dir or not group.name.startswith(f"{by}="):
+            continue
+        parts = [e.path for e in fs.list_children(spark, group.path) if e.name.startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {group.path}, found {len(parts)}")
+        folder = f"{directory}/{group.name}"
+        fs.make_dirs(spark, folder)
+        target = f"{folder}/{name}.csv"
+        fs.rename_replacing(spark, parts[0], target)
+        published.append(target)
+    fs.remove(spark, staging)
+    return published
