@@ -129,3 +129,28 @@ LONG_FORM_SCHEMA = T.StructType(
         T.StructField("value", T.DoubleType()),
     ]
 )
+
+# Stored layout of the current monthly trip files (all nineteen columns).
+RAW_TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.LongType()),
+        T.StructField(PICKUP, T.TimestampNTZType()),
+        T.StructField(DROPOFF, T.TimestampNTZType()),
+        T.StructField("passenger_count", T.DoubleType()),
+        T.StructField(DISTANCE, T.DoubleType()),
+        T.StructField("RatecodeID", T.DoubleType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField(PU_ID, T.LongType()),
+        T.StructField(DO_ID, T.LongType()),
+        T.StructField("payment_type", T.LongType()),
+        T.StructField(FARE, T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField(TIP, T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField(TOTAL, T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("Airport_fee", T.DoubleType()),
+    ]
+)
