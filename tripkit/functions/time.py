@@ -8,14 +8,13 @@ result.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripkit.schema import MONTH_NAMES
 
-_EPOCH = datetime.datetime(1970, 1, 1)
+# The zone-less epoch; a text literal cast to timestamp_ntz involves no time zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -84,4 +83,9 @@ def instant_to_wall_clock(ts: Column | str) -> Column:
     Files re-written by data-frame tools store meter times as UTC instants;
     their UTC wall-clock reading is the meter time.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), zoneless_epoch())
+
+
+def zoneless_epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp."""
+    return F.lit(_EPOCH).cast("timestamp_ntz")

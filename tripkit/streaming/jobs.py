@@ -11,14 +11,12 @@ failure behaves. Each function returns the result table as it stands.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.functions.arith import safe_divide
-from tripkit.functions.time import elapsed_seconds, instant_to_wall_clock, pickup_hour
+from tripkit.functions.time import elapsed_seconds, instant_to_wall_clock, pickup_hour, zoneless_epoch
 from tripkit.operators.quality import with_reasons
 from tripkit.operators.zones import checked_broadcast, one_borough_per_id
 from tripkit.schema import DISTANCE, DROPOFF, PICKUP, PU_ID, RAW_TRIP_SCHEMA, TOTAL, TRIP_COLUMNS, ZONE_ID, BOROUGH
@@ -98,8 +96,7 @@ def windowed_counts_with_watermark(
     stay in state until later input moves the watermark.
     """
     # Watermarks need an instant: the wall-clock pickup read as UTC, with no zone rules involved.
-    epoch = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    event_time = F.timestamp_seconds(elapsed_seconds(epoch, F.col(PICKUP))).alias("event_time")
+    event_time = F.timestamp_seconds(elapsed_seconds(zoneless_epoch(), F.col(PICKUP))).alias("event_time")
     labeled = _label_pickups(trip_stream(spark, source_dir, files_per_batch), zones).select("borough", event_time)
     counts = (
         labeled.withWatermark("event_time", delay)
