@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.zones import checked_broadcast
+from tripkit.session import materialize
 
 
 def weighted_edges(trips: DataFrame, src: str, dst: str) -> DataFrame:
@@ -39,14 +40,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     the L1 change of ``s`` over one step falls below ``tol`` (checked every
     ``check_every`` steps, where lineage is also cut with a checkpoint).
     """
-    nodes = graph_nodes(edges).checkpoint()
+    nodes = materialize(graph_nodes(edges), "nodes")
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
     # A zero-weight link from every node to itself makes every node appear in
     # each step's aggregation, including nodes without incoming trips.
     keep = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
-    links = links.unionByName(keep).checkpoint()
+    links = materialize(links.unionByName(keep), "links")
     base, d = (1 - damping) / n, damping
 
     def step(r: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     while done < max_iter:
         for _ in range(check_every - 1):
             ranks = step(ranks)
-        prev = ranks.checkpoint()
-        ranks = step(prev).checkpoint()
+        prev = materialize(ranks, "ranks")
+        ranks = materialize(step(prev), "ranks")
         done += check_every
         change = ranks.join(prev.withColumnRenamed("r", "r0"), "id").agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0]
         if change is None or change < tol:
@@ -76,15 +77,20 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     Min-label propagation: each round, every node takes the least label
     among itself and its neighbours; stops when no label changes.
     """
-    undirected = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = graph_nodes(edges).select("id", F.col("id").alias("component")).checkpoint()
+    undirected = materialize(
+        edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "undirected"
+    )
+    labels = materialize(graph_nodes(edges).select("id", F.col("id").alias("component")), "labels")
     for _ in range(max_iter):
         offered = undirected.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("component").alias("offer")
         )
-        updated = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component")
-        ).checkpoint()
+        updated = materialize(
+            labels.join(offered, "id", "left").select(
+                "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component")
+            ),
+            "labels",
+        )
         changed = updated.join(labels.withColumnRenamed("component", "old"), "id").where(F.col("component") != F.col("old")).count()
         labels = updated
         if changed == 0:
@@ -98,21 +104,21 @@ def hop_distances(edges: DataFrame, source: int, max_iter: int = 10_000) -> Data
     Breadth-first search by frontier: each round follows the links out of
     the newest frontier to ids not yet reached.
     """
-    links = edges.select("src", "dst").distinct().checkpoint()
+    links = materialize(edges.select("src", "dst").distinct(), "links")
     spark = edges.sparkSession
-    reached = spark.createDataFrame([(int(source), 0)], "id long, hops int").checkpoint()
+    reached = spark.createDataFrame([(int(source), 0)], "id long, hops int")
     frontier = reached
     for depth in range(1, max_iter + 1):
-        nxt = (
+        nxt = materialize(
             links.join(checked_broadcast(frontier.select(F.col("id").alias("src"))), "src")
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(reached, "id", "left_anti")
-            .select("id", F.lit(depth).alias("hops"))
-            .checkpoint()
+            .select("id", F.lit(depth).alias("hops")),
+            "frontier",
         )
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = materialize(reached.unionByName(nxt), "reached")
         frontier = nxt
     return reached

@@ -21,6 +21,7 @@ from tripkit.functions.arith import int_div, safe_divide
 from tripkit.functions.time import elapsed_seconds, month_number, pickup_hour
 from tripkit.operators.span import observation_span, span_from_bounds, span_scalar
 from tripkit.operators.zones import join_zones
+from tripkit import session
 from tripkit.schema import (
     AVERAGE_SPEED,
     AVERAGE_TIPS,
@@ -64,6 +65,49 @@ def zone_partials(trips: DataFrame, id_col: str, by: list[str] | tuple = (), wit
     return trips.groupBy(*by, F.col(id_col).alias("zone_id")).agg(*aggs)
 
 
+def report_partials(trips: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """All partial sums of a report set in one pass over trips.
+
+    Grouping sets ((hour, month), (pickup id), (drop-off id)) — each within
+    the ``by`` columns — read the six needed columns once and shuffle only a
+    few hundred partial rows per task. ``g_hm``, ``g_pu`` and ``g_do`` are 0
+    on the rows of their set.
+    """
+    by = list(by)
+    base = trips.select(
+        *by,
+        pickup_hour(PICKUP).alias("hour"),
+        month_number(PICKUP).alias("month"),
+        F.col(PU_ID).alias("pu_id"),
+        F.col(DO_ID).alias("do_id"),
+        F.col(DISTANCE).alias("distance"),
+        elapsed_seconds(PICKUP, DROPOFF).alias("secs"),
+        F.col(TIP).alias("tip"),
+        F.col(PICKUP).alias("pickup"),
+    )
+    sets = [[*by, "hour", "month"], [*by, "pu_id"], [*by, "do_id"]]
+    return base.groupingSets(sets, *by, "hour", "month", "pu_id", "do_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("distance").alias("distance"),
+        F.sum("secs").alias("seconds"),
+        F.sum("tip").alias("tip_sum"),
+        F.min("pickup").alias("first_pickup"),
+        F.max("pickup").alias("last_pickup"),
+        F.grouping("hour").alias("g_hm"),
+        F.grouping("pu_id").alias("g_pu"),
+        F.grouping("do_id").alias("g_do"),
+    )
+
+
+def split_partials(partials: DataFrame, by: list[str] | tuple = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(hour-month partials, pickup-zone counts, drop-off-zone counts and tips) from ``report_partials``."""
+    by = list(by)
+    hm = partials.where(F.col("g_hm") == 0).select(*by, "hour", "month", "n", "distance", "seconds", "first_pickup", "last_pickup")
+    pu = partials.where(F.col("g_pu") == 0).select(*by, F.col("pu_id").alias("zone_id"), "n")
+    do = partials.where(F.col("g_do") == 0).select(*by, F.col("do_id").alias("zone_id"), "n", "tip_sum")
+    return hm, pu, do
+
+
 # --------------------------------------------------------------- finishers
 
 
@@ -198,18 +242,18 @@ def build_reports(
     """The named reports of one run, sharing one span.
 
     Standard: reports 1-5 with every lookup row joined. Optimized: reports 1,
-    2-4 (fused), 3 and 5 with one label per id. The trips are scanned three
-    times, each scan reading a disjoint set of columns, into three small
-    partial tables; with ``materialize`` these are checkpointed once so that
-    writing each report does not rescan trips. ``by`` adds grouping columns
-    (such as the pickup year) with a span per group.
+    2-4 (fused), 3 and 5 with one label per id. Trips are read once, into
+    one small table of partial sums (``report_partials``); with
+    ``materialize`` that table is stored once under the checkpoint folder, so every report, the span and
+    every later write reuse it instead of rescanning trips (without it,
+    column pruning gives each report its own scan). ``by`` adds grouping
+    columns (such as the pickup year) with a span per group.
     """
     by = list(by)
-    hm = hour_month_partials(trips, by)
-    pu = zone_partials(trips, PU_ID, by)
-    do = zone_partials(trips, DO_ID, by, with_tips=True)
+    partials = report_partials(trips, by)
     if materialize:
-        hm, pu, do = hm.checkpoint(), pu.checkpoint(), do.checkpoint()
+        partials = session.materialize(partials, "report-partials")
+    hm, pu, do = split_partials(partials, by)
     span = span_from_bounds(hm, by=by)
     reports: dict[str, DataFrame] = {TRIPS_PER_BOROUGH: borough_rates(pu, zones, span, lookup=optimized, by=by)}
     if optimized:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tripkit.operators import graph
 from tripkit.plans import tables
+from tripkit.session import materialize
 from tripkit.schema import DO_ID, PU_ID
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.weighted_edges(tables.trips(spark, tables_dir), PU_ID, DO_ID).checkpoint()
+    return materialize(graph.weighted_edges(tables.trips(spark, tables_dir), PU_ID, DO_ID), "edges")
 
 
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

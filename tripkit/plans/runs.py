@@ -60,12 +60,12 @@ def cloud_report_run(spark: SparkSession, trips_dir: str, zones_path: str, outpu
 def exploration_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exploratory run: stored-schema trips minus unused columns; report 3 keyed by month number.
 
-    Nothing is written; the three partial aggregations are planned once and
-    shared by the five reports through exchange reuse.
+    Nothing is published; trips are read once into stored partial sums
+    shared by the five reports.
     """
     raw = read_trips_inferred(spark, tables.table_path(tables_dir, tables.TRIPS))
     trips = prepare_trips(raw, on_null="error")
-    reports = build_reports(trips, tables.zones(spark, tables_dir), month_label="number", materialize=False)
+    reports = build_reports(trips, tables.zones(spark, tables_dir), month_label="number", materialize=True)
     return to_long_form(reports)
 
 

@@ -104,8 +104,8 @@ def dedup_impact_on_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard reports on all trip rows against the same reports on distinct rows."""
     raw = tables.raw_table(spark, tables_dir, tables.TRIPS)
     zones = tables.zones(spark, tables_dir)
-    baseline = to_long_form(build_reports(prepare_trips(raw), zones, materialize=False))
-    candidate = to_long_form(build_reports(prepare_trips(raw.distinct()), zones, materialize=False))
+    baseline = to_long_form(build_reports(prepare_trips(raw), zones))
+    candidate = to_long_form(build_reports(prepare_trips(raw.distinct()), zones))
     return compare_cells(baseline, candidate, group=["report", "metric"])
 
 

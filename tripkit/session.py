@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the checkpoint folder, unique per call."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under the checkpoint folder, return the stored copy.
+
+    This cuts lineage like a reliable checkpoint (a lost executor never
+    forces recomputation from the raw inputs) but runs the plan only once,
+    whereas ``DataFrame.checkpoint`` computes an uncached plan twice.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
