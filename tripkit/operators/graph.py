@@ -28,7 +28,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 500, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 500, check_every: int = 25) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly; ranks sum to 1.
 
     The ranks are the fixed point of
