@@ -120,3 +120,26 @@ def test_elapsed_units_ignore_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [tuple(r) for r in got] == [tuple(e[2:]) for e in ELAPSED]
+
+
+def test_rates_with_counts(edge):
+    rows = {r.borough: (r.trips, r.n_trips, r.span_days) for r in reports.trips_per_borough(edge[0], edge[1], with_counts=True).collect()}
+    assert rows == {"Manhattan": (1, 3, 2), "Queens": (0, 1, 2), "Unknown": (0, 1, 2)}
+    months = reports.trips_per_month(edge[0], with_counts=True).first()
+    assert (months.month, months.trips, months.n_trips, months.span_years) == ("JANUARY", None, 6, 0)
+
+
+def test_yearly_reports_publish_one_folder_per_year(spark, data_root, tmp_path):
+    import os
+
+    from tripkit.plans import runs
+
+    out = str(tmp_path / "yearly")
+    long = runs.yearly_reports(spark, f"{data_root}/sf0.001", out)
+    years = sorted(r.year for r in long.select("year").distinct().collect())
+    assert sorted(os.listdir(out)) == [f"year={y}" for y in years]
+    for y in years:
+        files = sorted(f for f in os.listdir(f"{out}/year={y}") if not f.startswith("."))
+        assert files == sorted(
+            ["1_trips_per_borough.csv", "2_trips_per_hour.csv", "3_trips_per_month.csv", "4_average_speed.csv", "5_average_tips_by_borough.csv"]
+        )

@@ -32,6 +32,7 @@ CASES = {
     "yearly_reports": (runs.yearly_reports, runs.YEARLY_REPORTS_SQL),
     "publish_report_csv": (runs.publish_report_csv, runs.PUBLISH_REPORT_CSV_SQL),
     "dedup_impact_on_reports": (saved.dedup_impact_on_reports, saved.DEDUP_IMPACT_ON_REPORTS_SQL),
+    "report_variant_reconciliation": (saved.report_variant_reconciliation, saved.REPORT_VARIANT_RECONCILIATION_SQL),
     "borough_hour_rates": (analysis.borough_hour_rates, analysis.BOROUGH_HOUR_RATES_SQL),
     "monthly_trips_by_year": (analysis.monthly_trips_by_year, analysis.MONTHLY_TRIPS_BY_YEAR_SQL),
     "daily_trip_counts": (analysis.daily_trip_counts, analysis.DAILY_TRIP_COUNTS_SQL),
@@ -156,6 +157,7 @@ def made_up_dir(tmp_path_factory):
         "rolling_seven_day_trips",
         "exploration_reports",
         "yearly_reports",
+        "report_variant_reconciliation",
     ],
 )
 def test_made_up_tables(spark, made_up_dir, name):

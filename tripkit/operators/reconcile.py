@@ -89,3 +89,15 @@ def percent_deviation(baseline: DataFrame, candidate: DataFrame, keys: list[str]
     )
     long = out.unpivot([], measures, "column", "avg_pct_deviation")
     return long.where(F.col("avg_pct_deviation").isNotNull())
+
+
+def reconcile_reports(standard: dict[str, DataFrame], optimized: dict[str, DataFrame]) -> DataFrame:
+    """Standard against optimized report set, per standard report and metric.
+
+    Both sets go to long form; the optimized fused hourly report is split
+    into its trips and speed cells, which then align with reports 2 and 4.
+    """
+    from tripkit.operators.reports import to_long_form
+    from tripkit.operators.saved_runs import split_fused_cells
+
+    return compare_cells(to_long_form(standard), split_fused_cells(to_long_form(optimized)), group=["report", "metric"])

@@ -117,9 +117,10 @@ def _attach_span(df: DataFrame, span: DataFrame, unit: str, by) -> DataFrame:
     return df.withColumn(unit, span_scalar(span, unit))
 
 
-def _rate(counts: DataFrame, key: str, span: DataFrame, unit: str, by) -> DataFrame:
+def _rate(counts: DataFrame, key: str, span: DataFrame, unit: str, by, with_counts: bool = False) -> DataFrame:
     with_span = _attach_span(counts, span, unit, by)
-    return with_span.select(*by, key, int_div(F.col("n"), F.col(unit)).alias("trips"))
+    extra = [F.col("n").alias("n_trips"), F.col(unit)] if with_counts else []
+    return with_span.select(*by, key, int_div(F.col("n"), F.col(unit)).alias("trips"), *extra)
 
 
 def borough_rates(pu: DataFrame, zones: DataFrame, span: DataFrame, lookup: bool = False, by=()) -> DataFrame:
@@ -167,31 +168,42 @@ def borough_tips(do: DataFrame, zones: DataFrame, lookup: bool = False, by=()) -
 # ------------------------------------------------------ standalone reports
 
 
-def trips_per_borough(trips: DataFrame, zones: DataFrame, span: DataFrame | None = None, lookup: bool = False) -> DataFrame:
-    """Report 1: pickups per day by pickup borough (``lookup`` picks one label per id)."""
+def trips_per_borough(
+    trips: DataFrame, zones: DataFrame, span: DataFrame | None = None, lookup: bool = False, with_counts: bool = False
+) -> DataFrame:
+    """Report 1: pickups per day by pickup borough (``lookup`` picks one label per id).
+
+    ``with_counts`` adds the raw count ``n_trips`` and the ``span_days``
+    denominator, which makes truncated rates checkable.
+    """
     span = span if span is not None else observation_span(trips)
-    return borough_rates(zone_partials(trips, PU_ID), zones, span, lookup=lookup)
+    labeled = join_zones(zone_partials(trips, PU_ID), zones, "zone_id", label="borough", lookup=lookup)
+    counts = labeled.groupBy("borough").agg(F.sum("n").alias("n"))
+    return _rate(counts, "borough", span, "span_days", (), with_counts)
 
 
-def trips_per_hour(trips: DataFrame, span: DataFrame | None = None) -> DataFrame:
-    """Report 2: pickups per day by pickup hour."""
+def trips_per_hour(trips: DataFrame, span: DataFrame | None = None, with_counts: bool = False) -> DataFrame:
+    """Report 2: pickups per day by pickup hour (``with_counts`` adds count and denominator)."""
     span = span if span is not None else observation_span(trips)
     counts = trips.groupBy(pickup_hour(PICKUP).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    return _rate(counts, "hour", span, "span_days", ())
+    return _rate(counts, "hour", span, "span_days", (), with_counts)
 
 
-def trips_per_month(trips: DataFrame, span: DataFrame | None = None, label: str = "name") -> DataFrame:
-    """Report 3: pickups per year by calendar month, all years pooled (month name or number)."""
+def trips_per_month(trips: DataFrame, span: DataFrame | None = None, label: str = "name", with_counts: bool = False) -> DataFrame:
+    """Report 3: pickups per year by calendar month, all years pooled (month name or number).
+
+    ``with_counts`` adds the raw count and the ``span_years`` denominator.
+    """
     span = span if span is not None else observation_span(trips)
     counts = trips.groupBy(month_number(PICKUP).alias("month")).agg(F.count(F.lit(1)).alias("n"))
     if label == "name":
         counts = counts.withColumn("month", F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("month")))
-    return _rate(counts, "month", span, "span_years", ())
+    return _rate(counts, "month", span, "span_years", (), with_counts)
 
 
-def trips_per_month_number(trips: DataFrame, span: DataFrame | None = None) -> DataFrame:
+def trips_per_month_number(trips: DataFrame, span: DataFrame | None = None, with_counts: bool = False) -> DataFrame:
     """Report 3 keyed by month number 1 to 12."""
-    return trips_per_month(trips, span, label="number")
+    return trips_per_month(trips, span, label="number", with_counts=with_counts)
 
 
 def average_speed_by_hour(trips: DataFrame) -> DataFrame:

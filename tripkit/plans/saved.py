@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.operators import saved_runs
-from tripkit.operators.reconcile import compare_cells
+from tripkit.operators.reconcile import compare_cells, reconcile_reports
 from tripkit.operators.reports import build_reports, to_long_form
 from tripkit.plans import tables
 from tripkit.plans.report_sql import long_form_sql
@@ -118,3 +118,27 @@ j AS (SELECT coalesce(b.report, c.report) AS report, coalesce(b.metric, c.metric
 SELECT report, metric, {_COMPARE_SELECT}
 FROM j GROUP BY report, metric
 """
+
+
+def report_variant_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the standard and optimized report sets on the current tables and reconcile them.
+
+    Differences come only from zone ids listed more than once (the standard
+    set counts such trips under every label) and from summation order.
+    """
+    trips, zones = tables.trips(spark, tables_dir), tables.zones(spark, tables_dir)
+    return reconcile_reports(build_reports(trips, zones), build_reports(trips, zones, optimized=True))
+
+
+REPORT_VARIANT_RECONCILIATION_SQL = f"""
+WITH b AS ({long_form_sql()}),
+o AS ({long_form_sql(optimized=True)}),
+c AS (SELECT CASE WHEN report = '2-4_trips_and_speed_per_hour' AND metric = 'trips' THEN '2_trips_per_hour'
+                  WHEN report = '2-4_trips_and_speed_per_hour' AND metric = 'avg_speed' THEN '4_average_speed'
+                  ELSE report END AS report, key, metric, value FROM o),
+j AS (SELECT coalesce(b.report, c.report) AS report, coalesce(b.metric, c.metric) AS metric,
+             b.key IS NOT NULL AS in_b, c.key IS NOT NULL AS in_c, b.value AS bv, c.value AS cv
+      FROM b FULL OUTER JOIN c ON b.report = c.report AND b.metric = c.metric AND b.key = c.key)
+SELECT report, metric, {_COMPARE_SELECT}
+FROM j GROUP BY report, metric
+"""
