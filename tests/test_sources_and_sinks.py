@@ -135,3 +135,17 @@ def test_write_report_replaces_leftover_staging(spark, tmp_path):
     write_report(spark.createDataFrame([(0, 5)], "hour int, trips bigint"), str(tmp_path), "2_trips_per_hour")
     assert sorted(f for f in os.listdir(tmp_path) if not f.startswith(".")) == ["2_trips_per_hour.csv", "unrelated.txt"]
     assert (tmp_path / "unrelated.txt").read_text() == "keep me"
+
+
+def test_schema_drift_counts_failing_casts(spark, tmp_path):
+    from tripkit.operators.quality import schema_drift
+
+    good = spark.createDataFrame([(1.0, 2.0), (3.0, None)], "PULocationID double, DOLocationID double")
+    bad = spark.createDataFrame([(1.5, 2.0), (float("nan"), 4.0), (7.0, 8.0)], "PULocationID double, DOLocationID double")
+    rows = {(r.source, r.column): r for r in schema_drift({"good": good, "bad": bad}).collect()}
+    assert len(rows) == 16
+    assert (rows[("good", "PULocationID")].source_type, rows[("good", "PULocationID")].failed_casts) == ("double", 0)
+    assert rows[("bad", "PULocationID")].failed_casts == 2
+    assert rows[("bad", "DOLocationID")].failed_casts == 0
+    missing = rows[("bad", "trip_distance")]
+    assert (missing.present, missing.source_type, missing.failed_casts) == (False, None, None)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.zones import checked_broadcast
-from tripkit.session import materialize
+from tripkit.session import release, store
 
 
 def weighted_edges(trips: DataFrame, src: str, dst: str) -> DataFrame:
@@ -40,14 +40,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     the L1 change of ``s`` over one step falls below ``tol`` (checked every
     ``check_every`` steps, where lineage is also cut with a checkpoint).
     """
-    nodes = materialize(graph_nodes(edges), "nodes")
+    nodes, nodes_path = store(graph_nodes(edges), "nodes")
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
     # A zero-weight link from every node to itself makes every node appear in
     # each step's aggregation, including nodes without incoming trips.
     keep = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
-    links = materialize(links.unionByName(keep), "links")
+    links, links_path = store(links.unionByName(keep), "links")
     base, d = (1 - damping) / n, damping
 
     def step(r: DataFrame) -> DataFrame:
@@ -56,19 +56,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
         )
         return contrib.select("id", (F.lit(base) + F.lit(d) * F.col("c")).alias("r"))
 
+    spark = edges.sparkSession
     ranks = nodes.select("id", F.lit(1.0 / n).alias("r"))
+    kept: list[str] = []
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
             ranks = step(ranks)
-        prev = materialize(ranks, "ranks")
-        ranks = materialize(step(prev), "ranks")
+        prev, prev_path = store(ranks, "ranks")
+        ranks, ranks_path = store(step(prev), "ranks")
+        for path in kept:
+            release(spark, path)
+        kept = [prev_path, ranks_path]
         done += check_every
         change = ranks.join(prev.withColumnRenamed("r", "r0"), "id").agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0]
         if change is None or change < tol:
             break
     total = ranks.agg(F.sum("r")).first()[0]
-    return ranks.select("id", (F.col("r") / F.lit(total)).alias("r"))
+    result, _ = store(ranks.select("id", (F.col("r") / F.lit(total)).alias("r")), "pagerank")
+    for path in [*kept, nodes_path, links_path]:
+        release(spark, path)
+    return result
 
 
 def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -77,24 +85,27 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     Min-label propagation: each round, every node takes the least label
     among itself and its neighbours; stops when no label changes.
     """
-    undirected = materialize(
+    spark = edges.sparkSession
+    undirected, undirected_path = store(
         edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "undirected"
     )
-    labels = materialize(graph_nodes(edges).select("id", F.col("id").alias("component")), "labels")
+    labels, labels_path = store(graph_nodes(edges).select("id", F.col("id").alias("component")), "labels")
     for _ in range(max_iter):
         offered = undirected.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("component").alias("offer")
         )
-        updated = materialize(
+        updated, updated_path = store(
             labels.join(offered, "id", "left").select(
                 "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component")
             ),
             "labels",
         )
         changed = updated.join(labels.withColumnRenamed("component", "old"), "id").where(F.col("component") != F.col("old")).count()
-        labels = updated
+        release(spark, labels_path)
+        labels, labels_path = updated, updated_path
         if changed == 0:
             break
+    release(spark, undirected_path)
     return labels
 
 
@@ -104,12 +115,12 @@ def hop_distances(edges: DataFrame, source: int, max_iter: int = 10_000) -> Data
     Breadth-first search by frontier: each round follows the links out of
     the newest frontier to ids not yet reached.
     """
-    links = materialize(edges.select("src", "dst").distinct(), "links")
+    links = store(edges.select("src", "dst").distinct(), "links")[0]
     spark = edges.sparkSession
     reached = spark.createDataFrame([(int(source), 0)], "id long, hops int")
     frontier = reached
     for depth in range(1, max_iter + 1):
-        nxt = materialize(
+        nxt, _ = store(
             links.join(checked_broadcast(frontier.select(F.col("id").alias("src"))), "src")
             .select(F.col("dst").alias("id"))
             .distinct()
@@ -119,6 +130,6 @@ def hop_distances(edges: DataFrame, source: int, max_iter: int = 10_000) -> Data
         )
         if nxt.isEmpty():
             break
-        reached = materialize(reached.unionByName(nxt), "reached")
+        reached, _ = store(reached.unionByName(nxt), "reached")
         frontier = nxt
     return reached

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (such as the rows seen by exact de-duplication) can outgrow
+    # executor memory; RocksDB keeps it on local disk with memory as a cache.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -57,6 +60,21 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, label: str = "stage") -> tuple[DataFrame, str]:
+    """Like ``materialize``, also returning the folder so the caller can release it."""
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``store`` created in this run, once nothing reads it."""
+    from tripkit.sources import fs
+
+    fs.remove(spark, path)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once, store it as Parquet under the checkpoint folder, return the stored copy.
 
@@ -64,7 +82,4 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     forces recomputation from the raw inputs) but runs the plan only once,
     whereas ``DataFrame.checkpoint`` computes an uncached plan twice.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return store(df, label)[0]
