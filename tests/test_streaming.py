@@ -99,3 +99,19 @@ def test_window_counts_keep_late_rows(spark, tmp_path, zones):
     got = {(str(r.window_start), r.borough): r.trips for r in jobs.hourly_window_counts(spark, src, zones, ckpt, out).collect()}
     assert got[("2020-01-01 08:00:00", "Calder")] == 3
     assert got[("2020-01-01 23:00:00", "Calder")] == 1
+
+
+def test_watermark_drops_rows_later_than_a_day(spark, tmp_path, zones):
+    # Made-up stream: a trip on day 3, then one back on day 1 (more than a day late), then day 3 again.
+    src, ckpt, out = _dirs(tmp_path)
+    batches = [
+        [trip_row(ts("2020-01-03 10:00:00"), ts("2020-01-03 10:10:00"), 1, 1, 1, 0.0)],
+        [trip_row(ts("2020-01-01 10:00:00"), ts("2020-01-01 10:10:00"), 1, 1, 1, 0.0)],
+        [trip_row(ts("2020-01-03 10:30:00"), ts("2020-01-03 10:40:00"), 1, 1, 1, 0.0)],
+    ]
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema=TRIP_ARROW_SCHEMA), f"{src}/trips-{i:03d}.parquet")
+        got = jobs.windowed_counts_with_watermark(spark, src, zones, ckpt, out)
+    counts = {str(r.window_start): r.trips for r in got.collect()}
+    assert counts == {"2020-01-03 10:00:00": 2}

@@ -79,7 +79,7 @@ def _zone_flags(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return flagged.drop("__pu_id", "__do_id")
 
 
-def _checks(duration: Column) -> dict[str, Column]:
+def _basic_checks(duration: Column) -> dict[str, Column]:
     """The basic checks, by name, in ascending name order."""
     return {
         "long_duration": duration > 86400,
@@ -94,7 +94,7 @@ def _checks(duration: Column) -> dict[str, Column]:
 def with_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with ``reasons``: names of every failed basic check, ascending (empty when clean)."""
     flagged = _zone_flags(trips, zones)
-    checks = _checks(elapsed_seconds(PICKUP, DROPOFF))
+    checks = _basic_checks(elapsed_seconds(PICKUP, DROPOFF))
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
     return flagged.withColumn("reasons", reasons).drop("__pu_known", "__do_known")
 

@@ -90,10 +90,12 @@ def windowed_counts_with_watermark(
 ) -> DataFrame:
     """Hourly window counts per borough with an event-time watermark.
 
-    State for a window is dropped once the watermark (latest pickup seen
-    minus ``delay``) passes its end, and the window is emitted then; trips
-    arriving after that are dropped. Windows still open when the input ends
-    stay in state until later input moves the watermark.
+    The watermark trails the latest pickup seen by ``delay``. A trip whose
+    window ended before the watermark arrives too late and is dropped, and
+    the state of such windows is purged, so state stays bounded by the
+    windows within ``delay`` of the newest data. Counts are emitted in update
+    mode and merged by (window, borough) into the result table, so windows
+    still open when the input ends are reported with their counts so far.
     """
     # Watermarks need an instant: the wall-clock pickup read as UTC, with no zone rules involved.
     event_time = F.timestamp_seconds(elapsed_seconds(zoneless_epoch(), F.col(PICKUP))).alias("event_time")
@@ -104,9 +106,14 @@ def windowed_counts_with_watermark(
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(instant_to_wall_clock(F.col("window.start")).alias("window_start"), "borough", "trips")
     )
-    table = BatchPartitionedTable(output_dir)
-    _run(counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(table.append))
-    return table.read(spark, "window_start timestamp_ntz, borough string, trips bigint")
+    table = VersionedTable(output_dir)
+    _run(
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(table.upsert(["window_start", "borough"]))
+    )
+    latest = table.latest(spark)
+    return latest if latest is not None else spark.createDataFrame([], "window_start timestamp_ntz, borough string, trips bigint")
 
 
 def distinct_rows(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str, files_per_batch: int = 1) -> DataFrame:
