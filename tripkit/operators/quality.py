@@ -33,41 +33,33 @@ def _failed_cast(c: Column, stored: T.DataType, target: T.DataType) -> Column:
 def schema_drift(sources: dict[str, DataFrame], schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Per source and target column: presence, stored type and values that would not survive the cast.
 
-    One aggregation pass per source counts the failures of every present column.
+    One aggregation pass per source counts the failures of every present
+    column; the stored schemas (driver-side metadata) supply presence and
+    types.
     """
-    frames = []
+    spark = next(iter(sources.values())).sparkSession
+    meta_rows, frames = [], []
     for source, df in sources.items():
         stored = {f.name: f.dataType for f in df.schema.fields}
         present = [f for f in schema.fields if f.name in stored]
-        counts = df.agg(
-            *[F.count(F.when(_failed_cast(F.col(f.name), stored[f.name], f.dataType), 1)).alias(f.name) for f in present]
-        ) if present else None
         for f in schema.fields:
-            if f.name in stored:
-                failed = counts.select(F.col(f.name).alias("failed_casts"))
-                frames.append(
-                    failed.select(
-                        F.lit(source).alias("source"),
-                        F.lit(f.name).alias("column"),
-                        F.lit(True).alias("present"),
-                        F.lit(stored[f.name].simpleString()).alias("source_type"),
-                        F.col("failed_casts").cast("long"),
-                    )
+            meta_rows.append((source, f.name, f.name in stored, stored[f.name].simpleString() if f.name in stored else None))
+        if present:
+            counts = df.agg(
+                *[F.count(F.when(_failed_cast(F.col(f.name), stored[f.name], f.dataType), 1)).alias(f.name) for f in present]
+            )
+            frames.append(
+                counts.unpivot([], [f.name for f in present], "column", "failed_casts").select(
+                    F.lit(source).alias("source"), "column", F.col("failed_casts").cast("long")
                 )
-            else:
-                frames.append(
-                    df.sparkSession.range(1).select(
-                        F.lit(source).alias("source"),
-                        F.lit(f.name).alias("column"),
-                        F.lit(False).alias("present"),
-                        F.lit(None).cast("string").alias("source_type"),
-                        F.lit(None).cast("long").alias("failed_casts"),
-                    )
-                )
-    out = frames[0]
+            )
+    meta = spark.createDataFrame(meta_rows, "source string, column string, present boolean, source_type string")
+    if not frames:
+        return meta.withColumn("failed_casts", F.lit(None).cast("long"))
+    failed = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        failed = failed.unionByName(f)
+    return meta.join(failed, ["source", "column"], "left").select("source", "column", "present", "source_type", "failed_casts")
 
 
 def _zone_flags(trips: DataFrame, zones: DataFrame) -> DataFrame:
