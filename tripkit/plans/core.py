@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.time import elapsed_days, elapsed_seconds, elapsed_years
-from tripkit.operators import reports
+from tripkit.operators import reports, span, zones
 from tripkit.operators.ordering import order_by_key, order_by_month
-from tripkit.operators.span import observation_span as span_of
-from tripkit.operators.zones import unmatched_zone_ids as unmatched_of
-from tripkit.operators.zones import zone_id_conflicts as conflicts_of
 from tripkit.plans import tables
 from tripkit.schema import DO_ID, DROPOFF, PICKUP, PU_ID
-from tripkit.sources.trips import prepare_trips
-from tripkit.sources.trips import read_trips_inferred as read_trips_inferred_at
+from tripkit.sources import trips as trip_readers
 
 # Shared SQL fragments: the span in complete days and complete years.
 _SPAN_CTE = """span AS (
@@ -32,7 +28,7 @@ _ONE_LABEL_CTE = "zone1 AS (SELECT LocationID, min(Borough) AS Borough FROM taxi
 
 def observation_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last pickup with complete days and years between them."""
-    return span_of(tables.trips(spark, tables_dir))
+    return span.observation_span(tables.trips(spark, tables_dir))
 
 
 OBSERVATION_SPAN_SQL = f"""
@@ -227,7 +223,7 @@ READ_TRIPS_FIXED_SQL = f"SELECT {_EIGHT} FROM yellow_trips"
 
 def read_trips_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips under their stored schema without the fourteen unused columns."""
-    return read_trips_inferred_at(spark, tables.table_path(tables_dir, tables.TRIPS))
+    return trip_readers.read_trips_inferred(spark, tables.table_path(tables_dir, tables.TRIPS))
 
 
 READ_TRIPS_INFERRED_SQL = READ_TRIPS_FIXED_SQL
@@ -235,7 +231,7 @@ READ_TRIPS_INFERRED_SQL = READ_TRIPS_FIXED_SQL
 
 def prepare_trips_drop_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight report columns, leaving out rows with a null among them."""
-    return prepare_trips(tables.raw_table(spark, tables_dir, tables.TRIPS), on_null="drop")
+    return trip_readers.prepare_trips(tables.raw_table(spark, tables_dir, tables.TRIPS), on_null="drop")
 
 
 PREPARE_TRIPS_DROP_NULLS_SQL = f"""
@@ -248,7 +244,7 @@ WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND
 
 def unmatched_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that trips use but the lookup lacks, per role, with trip counts."""
-    return unmatched_of(tables.trips(spark, tables_dir), tables.zones(spark, tables_dir), PU_ID, DO_ID)
+    return zones.unmatched_zone_ids(tables.trips(spark, tables_dir), tables.zones(spark, tables_dir), PU_ID, DO_ID)
 
 
 UNMATCHED_ZONE_IDS_SQL = """
@@ -262,7 +258,7 @@ GROUP BY id, role
 
 def zone_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup ids listed more than once, with their labels."""
-    return conflicts_of(tables.zones(spark, tables_dir))
+    return zones.zone_id_conflicts(tables.zones(spark, tables_dir))
 
 
 ZONE_ID_CONFLICTS_SQL = """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripkit.operators import saved_runs
 from tripkit.operators.reconcile import compare_cells, reconcile_reports
