@@ -14,7 +14,7 @@ total distance over total whole-second duration in hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripkit.functions.arith import int_div, safe_divide
@@ -111,30 +111,33 @@ def split_partials(partials: DataFrame, by: list[str] | tuple = ()) -> tuple[Dat
 # --------------------------------------------------------------- finishers
 
 
-def _attach_span(df: DataFrame, span: DataFrame, unit: str, by) -> DataFrame:
+def _attach_span(df: DataFrame, span, unit: str, by) -> DataFrame:
+    """Add the span column: joined per ``by`` group, a scalar subquery, or a known value (a Row)."""
     if by:
         return df.join(span.select(*by, unit), on=list(by), how="left")
+    if isinstance(span, Row):
+        return df.withColumn(unit, F.lit(span[unit]).cast("long"))
     return df.withColumn(unit, span_scalar(span, unit))
 
 
-def _rate(counts: DataFrame, key: str, span: DataFrame, unit: str, by, with_counts: bool = False) -> DataFrame:
+def _rate(counts: DataFrame, key: str, span, unit: str, by, with_counts: bool = False) -> DataFrame:
     with_span = _attach_span(counts, span, unit, by)
     extra = [F.col("n").alias("n_trips"), F.col(unit)] if with_counts else []
     return with_span.select(*by, key, int_div(F.col("n"), F.col(unit)).alias("trips"), *extra)
 
 
-def borough_rates(pu: DataFrame, zones: DataFrame, span: DataFrame, lookup: bool = False, by=()) -> DataFrame:
+def borough_rates(pu: DataFrame, zones: DataFrame, span: DataFrame | Row, lookup: bool = False, by=()) -> DataFrame:
     labeled = join_zones(pu, zones, "zone_id", label="borough", lookup=lookup)
     counts = labeled.groupBy(*by, "borough").agg(F.sum("n").alias("n"))
     return _rate(counts, "borough", span, "span_days", by)
 
 
-def hour_rates(hm: DataFrame, span: DataFrame, by=()) -> DataFrame:
+def hour_rates(hm: DataFrame, span: DataFrame | Row, by=()) -> DataFrame:
     counts = hm.groupBy(*by, "hour").agg(F.sum("n").alias("n"))
     return _rate(counts, "hour", span, "span_days", by)
 
 
-def month_rates(hm: DataFrame, span: DataFrame, by=(), label: str = "name") -> DataFrame:
+def month_rates(hm: DataFrame, span: DataFrame | Row, by=(), label: str = "name") -> DataFrame:
     counts = hm.groupBy(*by, "month").agg(F.sum("n").alias("n"))
     if label == "name":
         counts = counts.withColumn("month", F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("month")))
@@ -146,7 +149,7 @@ def hour_speeds(hm: DataFrame, by=()) -> DataFrame:
     return sums.select(*by, "hour", safe_divide(F.col("distance"), F.col("seconds") / 3600.0).alias("avg_speed"))
 
 
-def hour_profile(hm: DataFrame, span: DataFrame, by=()) -> DataFrame:
+def hour_profile(hm: DataFrame, span: DataFrame | Row, by=()) -> DataFrame:
     sums = hm.groupBy(*by, "hour").agg(
         F.sum("n").alias("n"), F.sum("distance").alias("distance"), F.sum("seconds").alias("seconds")
     )
@@ -267,6 +270,10 @@ def build_reports(
         partials = session.materialize(partials, "report-partials")
     hm, pu, do = split_partials(partials, by)
     span = span_from_bounds(hm, by=by)
+    if materialize and not by:
+        # The partial sums are stored, so the one-row span is read once and
+        # every report uses its values instead of re-running a subquery.
+        span = span.first()
     reports: dict[str, DataFrame] = {TRIPS_PER_BOROUGH: borough_rates(pu, zones, span, lookup=optimized, by=by)}
     if optimized:
         reports[TRIPS_AND_SPEED_PER_HOUR] = hour_profile(hm, span, by=by)
