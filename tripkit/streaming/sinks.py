@@ -90,9 +90,17 @@ class BatchPartitionedTable:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
-        if not fs.exists(spark, self.path) or not fs.list_children(spark, self.path):
+        """All committed batches (folders with a success marker); a half-written batch is skipped."""
+        committed = []
+        if fs.exists(spark, self.path):
+            committed = [
+                e.path
+                for e in fs.list_children(spark, self.path)
+                if e.is_dir and e.name.startswith("batch=") and fs.exists(spark, f"{e.path}/_SUCCESS")
+            ]
+        if not committed:
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path).drop("batch")
+        return spark.read.option("basePath", self.path).parquet(*committed).drop("batch")
 
 
 def union_frames(frames: list[DataFrame]) -> DataFrame:
