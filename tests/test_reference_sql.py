@@ -162,3 +162,8 @@ def made_up_dir(tmp_path_factory):
 )
 def test_made_up_tables(spark, made_up_dir, name):
     _check(spark, made_up_dir, *CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(SAVED_CASES))
+def test_saved_reports_odd(spark, odd_dir, name):
+    _check(spark, odd_dir, *SAVED_CASES[name])
