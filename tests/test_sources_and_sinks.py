@@ -149,3 +149,18 @@ def test_schema_drift_counts_failing_casts(spark, tmp_path):
     assert rows[("bad", "DOLocationID")].failed_casts == 0
     missing = rows[("bad", "trip_distance")]
     assert (missing.present, missing.source_type, missing.failed_casts) == (False, None, None)
+
+
+def test_command_line_publishes_reports(spark, data_root, tmp_path, capsys):
+    from tripkit.__main__ import main
+
+    out = tmp_path / "out"
+    sf = f"{data_root}/sf0.001"
+    assert main(["report", "--trips", f"{sf}/yellow_trips.parquet", "--zones", f"{sf}/taxi_zones.parquet", "--out", str(out), "--optimized"]) == 0
+    assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == [
+        "1_trips_per_borough.csv",
+        "2-4_trips_and_speed_per_hour.csv",
+        "3_trips_per_month.csv",
+        "5_average_tips_by_borough.csv",
+    ]
+    assert "2-4_trips_and_speed_per_hour" in capsys.readouterr().out
