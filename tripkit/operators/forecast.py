@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.time import elapsed_seconds
 from tripkit.operators.zones import checked_broadcast, join_zones
+from tripkit.session import materialize
 from tripkit.schema import DISTANCE, FARE, PICKUP, PU_ID
 
 
@@ -75,8 +76,10 @@ def fare_anomalies(trips: DataFrame, zones: DataFrame, threshold: float = 5.0, m
 
     fine_keys = ["dist_band", "dur_band", "rate_code", "pu_borough"]
     coarse_keys = ["dist_band", "dur_band"]
-    fine = checked_broadcast(stats(fine_keys, "fine"))
-    coarse = checked_broadcast(stats(coarse_keys, "coarse"))
+    # Each statistics table is small (one row per band combination); it is
+    # stored once so the size check and the join do not re-aggregate trips.
+    fine = checked_broadcast(materialize(stats(fine_keys, "fine"), "fare-stats"))
+    coarse = checked_broadcast(materialize(stats(coarse_keys, "coarse"), "fare-stats"))
     joined = banded.join(fine, fine_keys, "left").join(coarse, coarse_keys, "left")
     q = F.when(F.col("n_fine") >= min_group, F.col("q_fine")).otherwise(F.col("q_coarse"))
     spread = F.greatest((q[2] - q[0]) / 1.349, F.lit(1.0))
