@@ -36,14 +36,15 @@ def test_time_split(spark):
 
 def test_features_keep_trips_with_unknown_zones(spark):
     trips = spark.createDataFrame(
-        [("2020-12-05 10:00:00", "2020-12-05 10:30:00", 999, "N"), ("2020-12-05 11:00:00", "2020-12-05 11:10:00", 1, "Y")],
-        "p string, d string, PULocationID long, store_and_fwd_flag string",
+        [("2020-12-05 10:00:00", "2020-12-05 10:30:00", 999, 1, "N"), ("2020-12-05 11:00:00", "2020-12-05 11:10:00", 1, 5, "Y")],
+        "p string, d string, PULocationID long, DOLocationID long, store_and_fwd_flag string",
     ).select(
         F.col("p").cast("timestamp_ntz").alias("tpep_pickup_datetime"),
         F.col("d").cast("timestamp_ntz").alias("tpep_dropoff_datetime"),
         "PULocationID",
+        "DOLocationID",
         "store_and_fwd_flag",
     )
     zones = spark.createDataFrame([(1, "Calder")], "LocationID long, Borough string")
-    got = {r.PULocationID: (r.pu_borough, r.duration_s) for r in models.trip_features(trips, zones).collect()}
-    assert got == {999: ("(unmatched)", 1800), 1: ("Calder", 600)}
+    got = {r.PULocationID: (r.pu_borough, r.do_borough, r.duration_s) for r in models.trip_features(trips, zones).collect()}
+    assert got == {999: ("(unmatched)", "Calder", 1800), 1: ("Calder", "(unmatched)", 600)}
