@@ -1,10 +1,12 @@
 """Approximate aggregates for inputs too large to sort or group exactly.
 
 Each uses a mergeable summary so that tasks keep a small sketch per group
-and only sketches cross the network: quantile sketches for medians and
-percentiles, HyperLogLog sketches for distinct counts (merged per zone
-before the borough lookup), and a frequent-items summary to find heavy
-hitters, whose counts are then made exact.
+and only sketches cross the network: KLL quantile sketches for medians and
+percentiles, HyperLogLog sketches for distinct counts, and a frequent-items
+summary to find heavy hitters, whose counts are then made exact. Sketches
+are merged in two levels (per group and salt, then per group) so that a
+group holding a large share of the rows is merged by many reducers, and
+zone sketches are labeled with boroughs only after aggregation.
 """
 
 from __future__ import annotations
@@ -12,19 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.operators.zones import checked_broadcast, join_zones, lookup_zones
+from tripkit.operators.percentiles import salted_quantile_sketches
+from tripkit.operators.zones import checked_broadcast, join_zones
 from tripkit.schema import DO_ID, PU_ID, TIP
 
 
-def distinct_pairs_per_borough(trips: DataFrame, zones: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def distinct_pairs_per_borough(trips: DataFrame, zones: DataFrame, lg_config_k: int = 14, salts: int = 64) -> DataFrame:
     """Estimated distinct (pickup, drop-off) zone pairs per pickup borough.
 
-    HLL sketches are built per pickup zone (partial aggregation), labeled
-    with the zone's borough, and unioned per borough. With ``lg_config_k``
-    14 the relative standard error is about 0.8%.
+    HLL sketches are built per pickup zone and salt (the salt follows the
+    input partition, so a busy zone's sketches are merged by many reducers),
+    unioned per zone, labeled with the zone's borough, and unioned per
+    borough. With ``lg_config_k`` 14 the relative standard error is about 0.8%.
     """
     pair = F.xxhash64(F.col(PU_ID), F.col(DO_ID))
-    per_zone = trips.groupBy(F.col(PU_ID).alias("zone_id")).agg(F.hll_sketch_agg(pair, lg_config_k).alias("sketch"))
+    salted = trips.groupBy(F.col(PU_ID).alias("zone_id"), (F.spark_partition_id() % salts).alias("__salt")).agg(
+        F.hll_sketch_agg(pair, lg_config_k).alias("sketch")
+    )
+    per_zone = salted.groupBy("zone_id").agg(F.hll_union_agg("sketch").alias("sketch"))
     labeled = join_zones(per_zone, zones, "zone_id", lookup=True)
     merged = labeled.groupBy("borough").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.select("borough", F.hll_sketch_estimate("sketch").cast("long").alias("distinct_pairs"))
@@ -49,12 +56,20 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, support: floa
     )
 
 
-def median_tip_by_dropoff_borough(trips: DataFrame, zones: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact trip count and approximate median tip per drop-off borough (one label per id)."""
-    labeled = lookup_zones(trips.select(DO_ID, TIP), zones, DO_ID, label="destination_borough")
-    return labeled.groupBy("destination_borough").agg(
-        F.count(F.lit(1)).alias("n_trips"), F.percentile_approx(TIP, 0.5, accuracy).alias("median_tip")
+def median_tip_by_dropoff_borough(trips: DataFrame, zones: DataFrame, k: int = 2000) -> DataFrame:
+    """Exact trip count and approximate median tip per drop-off borough (one label per id).
+
+    Quantile sketches are built per drop-off zone (split by salt, see
+    ``salted_quantile_sketches``), labeled with the zone's borough and merged
+    per borough, so no trip is joined to the lookup and no reducer merges an
+    unbounded number of sketches.
+    """
+    per_zone = salted_quantile_sketches(trips.select(F.col(DO_ID).alias("zone_id"), TIP), "zone_id", TIP, k)
+    labeled = join_zones(per_zone, zones, "zone_id", label="destination_borough", lookup=True)
+    merged = labeled.groupBy("destination_borough").agg(
+        F.sum("n").alias("n_trips"), F.kll_merge_agg_double("sketch", k).alias("sketch")
     )
+    return merged.select("destination_borough", "n_trips", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_tip"))
 
 
 def sampled_counts_per_borough(trips: DataFrame, zones: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
