@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.time import elapsed_seconds
+from tripkit.operators.percentiles import salted_quantile_sketches
 from tripkit.operators.zones import checked_broadcast, join_zones
 from tripkit.session import materialize
 from tripkit.schema import DISTANCE, FARE, PICKUP, PU_ID
@@ -50,7 +51,8 @@ def fare_anomalies(trips: DataFrame, zones: DataFrame, threshold: float = 5.0, m
 
     Trips are grouped into log-scaled distance and duration bands per rate
     code and pickup borough; each group's median and interquartile range come
-    from a mergeable quantile sketch. A group with fewer than ``min_group``
+    from KLL sketches merged per salt and then per group, so a crowded band
+    does not funnel into one reducer. A group with fewer than ``min_group``
     trips falls back to the band statistics over all rate codes and
     boroughs. The score is |fare - median| over a robust spread (IQR / 1.349,
     at least one dollar); ``is_anomaly`` flags scores above ``threshold``.
@@ -70,9 +72,9 @@ def fare_anomalies(trips: DataFrame, zones: DataFrame, threshold: float = 5.0, m
     )
 
     def stats(keys: list[str], suffix: str) -> DataFrame:
-        return banded.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"n_{suffix}"), F.percentile_approx(FARE, [0.25, 0.5, 0.75], 1000).alias(f"q_{suffix}")
-        )
+        sketches = salted_quantile_sketches(banded, keys, FARE, k=200)
+        quartiles = F.array(*[F.kll_sketch_get_quantile_double("sketch", F.lit(p)) for p in (0.25, 0.5, 0.75)])
+        return sketches.select(*keys, F.col("n").alias(f"n_{suffix}"), quartiles.alias(f"q_{suffix}"))
 
     fine_keys = ["dist_band", "dur_band", "rate_code", "pu_borough"]
     coarse_keys = ["dist_band", "dur_band"]
