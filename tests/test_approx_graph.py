@@ -112,3 +112,23 @@ def test_components_and_hops(spark):
     assert comps == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
     hops = {r.id: r.hops for r in graph.hop_distances(_edges(spark, rows), 1).collect()}
     assert hops == {1: 0, 2: 1, 3: 2}
+
+
+def test_salted_sketches_handle_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from tripkit.operators.percentiles import approx_percentiles
+
+    # Made-up values: group "hot" holds 90% of 40,000 rows spread over 16 partitions.
+    df = spark.range(40_000).repartition(16).select(
+        F.when(F.col("id") % 10 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"), (F.col("id") * 7 % 10_007).cast("double").alias("v")
+    )
+    got = {r.g: r for r in approx_percentiles(df, "g", "v", {"p50": 0.5, "p90": 0.9}).collect()}
+    for g, rows in (("hot", [i * 7 % 10_007 for i in range(40_000) if i % 10]), ("cold", [i * 7 % 10_007 for i in range(0, 40_000, 10)])):
+        values = sorted(float(v) for v in rows)
+        n = len(values)
+        assert got[g].n == n
+        for value, p in ((got[g].p50, 0.5), (got[g].p90, 0.9)):
+            assert value in values
+            lo, hi = sum(1 for v in values if v < value), sum(1 for v in values if v <= value)
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n

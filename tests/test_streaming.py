@@ -115,3 +115,19 @@ def test_watermark_drops_rows_later_than_a_day(spark, tmp_path, zones):
         got = jobs.windowed_counts_with_watermark(spark, src, zones, ckpt, out)
     counts = {str(r.window_start): r.trips for r in got.collect()}
     assert counts == {"2020-01-03 10:00:00": 2}
+
+
+def test_borough_counts_with_rocksdb_state(spark, tmp_path, zones):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        src, ckpt, out = _dirs(tmp_path)
+        for i in range(len(DELIVERIES)):
+            _deliver(src, i)
+            result = jobs.borough_counts(spark, src, zones, ckpt, out)
+        window = jobs.hourly_window_counts(spark, src, zones, str(tmp_path / "wc"), str(tmp_path / "wo"))
+    finally:
+        spark.conf.set(key, before)
+    assert {r.borough: r.n_trips for r in result.collect()} == {"Calder": 4, "Eastmere": 2}
+    assert window.count() == 4

@@ -52,9 +52,16 @@ class VersionedTable:
         """foreachBatch function for update output: batch rows replace rows with equal keys."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            prev = self.latest(batch.sparkSession, before=batch_id)
-            merged = batch if prev is None else prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-            self.write_version(merged, batch_id)
+            # The batch is read twice below; computing it once keeps a stateful
+            # micro-batch from being re-executed against its state store.
+            batch.persist()
+            try:
+                batch.count()
+                prev = self.latest(batch.sparkSession, before=batch_id)
+                merged = batch if prev is None else prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+                self.write_version(merged, batch_id)
+            finally:
+                batch.unpersist()
 
         return apply
 
