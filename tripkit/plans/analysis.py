@@ -143,7 +143,7 @@ def zone_hourly_demand(spark: SparkSession, tables_dir: str, output_dir: str | N
     output_dir = output_dir or work_dir(spark, "zone-hourly-demand")
     demand = profiles.zone_hourly_demand(tables.trips(spark, tables_dir))
     demand.repartition("pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(output_dir)
-    return spark.read.parquet(output_dir).select("location_id", "pickup_date", "hour", "trips")
+    return spark.read.schema(demand.schema).parquet(output_dir).select("location_id", "pickup_date", "hour", "trips")
 
 
 ZONE_HOURLY_DEMAND_SQL = """
