@@ -78,7 +78,7 @@ ZONE_ARROW_SCHEMA = pa.schema(
 
 
 def trip_row(pickup, dropoff, distance, pu, do, tip, fare=10.0, payment=1, passengers=1.0, vendor=2, **extra):
-    """One stored trip row; amounts not given default to plausible values."""
+    """One made-up trip row for tests; amounts not given default to plausible values."""
     row = {
         "VendorID": vendor,
         "tpep_pickup_datetime": pickup,

@@ -13,6 +13,8 @@ from conftest import trip_row, ts, write_tables
 
 @pytest.fixture(scope="module")
 def edge(spark, tmp_path_factory):
+    # Made-up trips covering boundary cases: hour crossings, midnight, negative and
+    # sub-second durations, unknown zones and a span one second short of three days.
     trips = [
         trip_row(ts("2020-01-01 08:00:00"), ts("2020-01-01 08:30:00"), 10, 4, 2, 2),
         trip_row(ts("2020-01-01 08:15:00"), ts("2020-01-01 09:45:00"), 6, 4, 2, 0),

@@ -17,6 +17,7 @@ def test_compare_cells_reports_deviation(spark):
 
 
 def test_compare_cells_keys_nan_and_null(spark):
+    # Made-up cells: NaN on both sides, null on both sides, and a blank-padded key.
     schema = "report string, metric string, key string, value double"
     b = spark.createDataFrame([("r", "m", "a", float("nan")), ("r", "m", "b", None), ("r", "m", " c", 1.0)], schema)
     c = spark.createDataFrame([("r", "m", "a", float("nan")), ("r", "m", "b", None), ("r", "m", "c", 1.0)], schema)

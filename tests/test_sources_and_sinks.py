@@ -16,6 +16,7 @@ from conftest import TRIP_ARROW_SCHEMA, trip_row, ts
 
 
 def _drifted_folder(tmp_path):
+    # Made-up files: one trip written by three exporters with drifting column types.
     rows = [trip_row(ts("2019-01-05 10:00:00"), ts("2019-01-05 10:20:00"), 3, 7, 8, 1.5)]
     base = pa.Table.from_pylist(rows, schema=TRIP_ARROW_SCHEMA)
     folder = tmp_path / "drift"
