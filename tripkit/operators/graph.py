@@ -38,7 +38,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     on ``s`` (one broadcast join and one aggregation per step, no global
     term) and the result is normalized once at the end. Iteration stops when
     the L1 change of ``s`` over one step falls below ``tol`` (checked every
-    ``check_every`` steps, where lineage is also cut with a checkpoint).
+    ``check_every`` steps, where lineage is also cut by storing the vector).
+    At each check the geometric tail of the remaining error is extrapolated
+    from the observed per-step contraction, which removes most of the slow
+    mode; the stopping rule itself is unchanged.
     """
     nodes, nodes_path = store(graph_nodes(edges), "nodes")
     n = nodes.count()
@@ -59,7 +62,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     spark = edges.sparkSession
     ranks = nodes.select("id", F.lit(1.0 / n).alias("r"))
     kept: list[str] = []
-    done = 0
+    done, last_change = 0, None
     while done < max_iter:
         for _ in range(check_every - 1):
             ranks = step(ranks)
@@ -72,6 +75,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
         change = ranks.join(prev.withColumnRenamed("r", "r0"), "id").agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0]
         if change is None or change < tol:
             break
+        if last_change:
+            # The error shrinks by a steady factor per step once one mode dominates;
+            # estimate it and extrapolate the geometric tail (the stopping rule
+            # above still requires one plain step to change less than tol).
+            rate = (change / last_change) ** (1.0 / check_every)
+            if 0.0 < rate < 0.999:
+                jump = rate / (1.0 - rate)
+                extrapolated = ranks.join(prev.withColumnRenamed("r", "r0"), "id").select(
+                    "id", (F.col("r") + F.lit(jump) * (F.col("r") - F.col("r0"))).alias("r")
+                )
+                ranks, extra_path = store(extrapolated, "ranks")
+                kept.append(extra_path)
+        last_change = change
     total = ranks.agg(F.sum("r")).first()[0]
     result, _ = store(ranks.select("id", (F.col("r") / F.lit(total)).alias("r")), "pagerank")
     for path in [*kept, nodes_path, links_path]:
