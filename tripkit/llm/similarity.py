@@ -10,9 +10,11 @@ binary search.
 * The short lists are merged by a shuffle on the shingle. No long list is ever
   built or shuffled.
 * Texts with equal shingle sets are one node of the search, however many.
-* A large group of near copies is first tied to its most central document,
-  one link per document. The full merge then looks only at documents that are
-  not yet in one component, so that no group is expanded into all its pairs.
+* Every document is first compared with the most central document that it
+  shares short lists with. Those that are roughly alike form clusters. A
+  cluster is searched in blocks that fit a task, and only links leave the
+  task, so that a large group of near copies is never expanded into pairs.
+  The shuffle then has to merge lists only between clusters.
 * Results are exact: counts of common shingles decide, not estimates. (Two
   different shingles share a 64-bit hash about once in 2^64 comparisons.)
 """
@@ -37,6 +39,9 @@ from tripkit.session import materialize
 FREQUENT_SHINGLES = 100_000
 COUNT_BLOCK = 4_000_000
 COUNT_LEAST = 3
+# Similarity to the central document that makes a cluster, and documents in a block.
+CLUSTER_PERCENT = 60
+BLOCK_DOCUMENTS = 512
 
 
 def _frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -105,9 +110,8 @@ def _similar_sizes(a, b, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _probe(texts: DataFrame, pairs: DataFrame, percent: int, size: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose similarity reaches ``percent``, found by binary search in their sorted sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``(id, found)``: the sorted shingle hashes of the ``wanted`` ids, as bytes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,20 +120,109 @@ def _probe(texts: DataFrame, pairs: DataFrame, percent: int, size: int) -> DataF
                 yield pa.record_batch([rows.column("id"), pa.array(found, pa.binary())], names=["id", "found"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    known = texts.join(checked_broadcast(wanted), "id", "left_semi").mapInArrow(sets, f"id {kind}, found binary")
+    return texts.join(checked_broadcast(wanted), "id", "left_semi").mapInArrow(sets, f"id {kind}, found binary")
+
+
+def _hits(values: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Which values stand in the sorted array ``within``, by binary search."""
+    return within[np.minimum(np.searchsorted(within, values), len(within) - 1)] == values
+
+
+def _probe(texts: DataFrame, pairs: DataFrame, least: int, size: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose similarity reaches ``least`` percent, with the ``percent`` they reach."""
+    known = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            percents = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 few, many = sorted((np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)), key=len)
-                at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-                common = int((many[at] == few).sum())
-                keep.append(100 * common >= percent * (len(few) + len(many) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                common = int(_hits(few, many).sum())
+                percents.append(100 * common // (len(few) + len(many) - common))
+            reached = pa.record_batch([*batch.select(["a", "b"]).columns, pa.array(percents, pa.int32())], names=["a", "b", "percent"])
+            yield reached.filter(pa.array([p >= least for p in percents], pa.bool_()))
 
+    kind = texts.schema["id"].dataType.simpleString()
     both = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(similar, f"a {kind}, b {kind}")
+    return both.select("a", "b", "x", "y").mapInArrow(similar, f"a {kind}, b {kind}, percent int")
+
+
+def divide_skip(query: np.ndarray, lists: dict[int, np.ndarray], needed: int) -> np.ndarray:
+    """Numbers that stand in at least ``needed`` of the query's inverted lists.
+
+    The longest lists are set aside. Whoever occurs often enough in the others
+    is looked up in the long ones by binary search.
+    """
+    own = sorted((lists[shingle] for shingle in query.tolist() if shingle in lists), key=len)
+    if len(own) < needed:
+        return np.zeros(0, np.int64)
+    aside = (needed - 1) // 2
+    short, long = own[: len(own) - aside], own[len(own) - aside :]
+    found, counts = np.unique(np.concatenate(short), return_counts=True)
+    found, counts = found[counts >= needed - aside], counts[counts >= needed - aside]
+    for one in long if len(found) else []:
+        counts = counts + _hits(found, one)
+    return found[counts >= needed]
+
+
+def _block_links(sets: list[np.ndarray], blocks: np.ndarray, components: list, percent: int) -> Iterator[tuple[int, int]]:
+    """Linked pairs between two blocks, or within one, leaving out pairs that already share a component."""
+    first = np.flatnonzero(blocks == blocks.min())
+    second = np.flatnonzero(blocks == blocks.max())
+    owner = np.repeat(second, [len(sets[i]) for i in second])
+    shingles = np.concatenate([sets[i] for i in second])
+    order = np.argsort(shingles, kind="stable")
+    values, starts = np.unique(shingles[order], return_index=True)
+    lists = dict(zip(values.tolist(), np.split(owner[order], starts[1:])))
+    for x in first.tolist():
+        for y in divide_skip(sets[x], lists, -(-percent * len(sets[x]) // 100)).tolist():
+            if x != y and components[x] != components[y]:
+                common = int(_hits(sets[x], sets[y]).sum())
+                if 100 * common >= percent * (len(sets[x]) + len(sets[y]) - common):
+                    yield x, y
+
+
+def _links_within(texts: DataFrame, clusters: DataFrame, components: DataFrame, percent: int, size: int) -> DataFrame:
+    """All links ``(a, b)`` between documents of one cluster that are not yet in one component.
+
+    A cluster's documents are dealt into blocks by a hash; every two blocks
+    meet in one group of rows.
+    """
+    members = clusters.select(F.col("node").alias("id"), "component").unionAll(clusters.select("component", "component")).distinct().toDF("id", "cluster")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("members")).where("members > 2")
+    blocks = F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int")
+    placed = members.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.join(components.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = materialize(placed.select("id", "cluster", "component", "block", "blocks"), "clusters")
+    known = _sets(texts, placed.select("id"), size).join(placed, "id")
+    met = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    keys = ["cluster", "low", "high"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: list[dict]) -> pa.RecordBatch:
+            sets = [np.frombuffer(r["found"], np.uint64) for r in rows]
+            both = rows[0]["low"] != rows[0]["high"]
+            blocks = np.array([r["block"] if both else 0 for r in rows])
+            whole = len(set(blocks.tolist())) == 1 + both
+            pairs = list(_block_links(sets, blocks, [r["component"] for r in rows], percent)) if whole else []
+            ids = [[rows[pair[k]]["id"] for pair in pairs] for k in (0, 1)]
+            return pa.record_batch([pa.array(x, kinds) for x in ids], names=["a", "b"])
+
+        held: list[dict] = []
+        for batch in batches:
+            kinds = batch.schema.field("id").type
+            for row in batch.to_pylist():
+                if held and any(held[0][k] != row[k] for k in keys):
+                    yield links(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield links(held)
+
+    kind = texts.schema["id"].dataType.simpleString()
+    dealt = met.select(*keys, "block", "id", "component", "found").repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(search, f"a {kind}, b {kind}")
 
 
 def _central_pairs(shared: DataFrame, percent: int) -> DataFrame:
@@ -142,21 +235,21 @@ def _central_pairs(shared: DataFrame, percent: int) -> DataFrame:
     return counted.groupBy("id").agg(F.max(F.struct("k", "centre")).alias("best")).select(F.col("id").alias("a"), F.col("best.centre").alias("b"))
 
 
-def _open_pairs(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All pairs from different components that occur together in enough short lists.
+def _pairs_between(shared: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """All pairs from different clusters that occur together in enough short lists.
 
-    In each list, the documents of its largest component are only met by the
+    In each list, the documents of its largest cluster are only met by the
     others, never by each other.
     """
-    labelled = shared.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = labelled.groupBy("shingle", "component").agg(F.count("*").alias("k"))
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("k", "component")).alias("top"), F.count("*").alias("components"))
-    mixed = labelled.join(largest.where("components > 1"), "shingle").withColumn("bulk", F.col("component") == F.col("top.component"))
-    mixed = materialize(mixed.select("shingle", "id", "n", "component", "bulk"), "lists")
+    labelled = shared.join(clusters.toDF("id", "cluster"), "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+    sizes = labelled.groupBy("shingle", "cluster").agg(F.count("*").alias("k"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("k", "cluster")).alias("top"), F.count("*").alias("clusters"))
+    mixed = labelled.join(largest.where("clusters > 1"), "shingle").withColumn("bulk", F.col("cluster") == F.col("top.cluster"))
+    mixed = materialize(mixed.select("shingle", "id", "n", "cluster", "bulk"), "lists")
     x, y = mixed.where("not bulk").alias("x"), mixed.alias("y")
     meets = (
         (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.component") != F.col("y.component"))
+        & (F.col("x.cluster") != F.col("y.cluster"))
         & (F.col("y.bulk") | (F.col("x.id") < F.col("y.id")))
         & _similar_sizes(F.col("x.n"), F.col("y.n"), percent)
     )
@@ -187,9 +280,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_column
     met = entries.groupBy("shingle").agg(F.count("*").alias("m")).where("m > 1")
     shared = materialize(entries.join(met, "shingle"), "lists")
 
-    known = materialize(_probe(texts, materialize(_central_pairs(shared, percent), "pairs"), percent, size), "links")
-    pairs = materialize(_open_pairs(shared, connected_components(known), percent), "pairs")
-    components = connected_components(known.unionAll(_probe(texts, pairs, percent, size)))
+    central = materialize(_central_pairs(shared, min(percent, CLUSTER_PERCENT)), "pairs")
+    alike = materialize(_probe(texts, central, min(percent, CLUSTER_PERCENT), size), "alike")
+    clusters = connected_components(alike.select("a", "b"))
+    known = alike.where(F.col("percent") >= percent).select("a", "b")
+    within = _links_within(texts, clusters, connected_components(known), percent, size)
+    pairs = materialize(_pairs_between(shared, clusters, percent), "pairs")
+    between = _probe(texts, pairs, percent, size).select("a", "b")
+    components = connected_components(known.unionAll(within).unionAll(between))
 
     first = documents.where("digest is not null").groupBy("digest").agg(F.min("id").alias("node"))
     grouped = first.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
