@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -33,6 +35,14 @@ CACHED_WORDS = 500_000
 CACHED_PAIRS = 1_000_000
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
 class WordEncoder:
     """Encodes distinct words for a tokenizer file whose vocabulary marks word ends.
 
@@ -122,7 +132,7 @@ class WordEncoder:
         firsts = np.searchsorted([span[0] for _, span in pieces], starts)
         index: dict[str, int] = {}
         codes = np.array([index.setdefault(piece, len(index)) for piece, _ in pieces])
-        ids, ends = gather(codes, [np.array(self.encode_piece(piece), "<u4").tobytes() for piece in index])
+        ids, ends = gather(codes, [packed(self.encode_piece(piece)) for piece in index])
         data, bounds = ids.astype("<u4").tobytes(), (4 * ends[firsts]).tolist()
         return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
@@ -130,10 +140,10 @@ class WordEncoder:
         ids = b""
         for part in self.special.split(word):
             if part in self.specials:
-                ids += np.uint32(self.specials[part]).tobytes()
+                ids += packed([self.specials[part]])
             else:
                 for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part)):
-                    ids += np.array(self.encode_piece(piece), "<u4").tobytes()
+                    ids += packed(self.encode_piece(piece))
         return ids
 
     def encode_words(self, words: list[str]) -> list[bytes]:

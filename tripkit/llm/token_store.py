@@ -13,6 +13,7 @@ in ascending order of their ids.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripkit.llm.bpe import gather
+from tripkit.llm.bpe import gather, packed
 from tripkit.llm.words import text_slices
 from tripkit.operators.zones import checked_broadcast
 
@@ -98,25 +99,32 @@ class DirectCodes:
 class PieceEncoder:
     """The tokenizers library with a memory for frequent pieces of text.
 
-    Texts are cut before each single space that a visible character follows.
-    Byte-level pre-tokenization always starts a new piece there, so the pieces
-    can be encoded on their own, each distinct one once.
+    Texts are cut where byte-level pre-tokenization always starts a new piece:
+    before a space that a visible character follows, and between a letter and
+    a mark. The pieces can then be encoded on their own, each distinct one
+    once. Texts that may hold special tokens are encoded whole.
     """
 
+    CUTS = ((r" ([!-~\p{L}\p{N}\p{P}\p{S}])", CUT + r" \1"), (r"(\p{L})([!-/:-@\[-`{-~])", r"\1" + CUT + r"\2"))
+
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        whole = [CUT, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+        self.whole = "|".join(re.escape(text) for text in whole)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's bounds."""
-        whole = pc.match_substring(texts, CUT).to_numpy(zero_copy_only=False)
-        visible = r" ([!-~\p{L}\p{N}\p{P}\p{S}])"
-        cut = pc.split_pattern(pc.replace_substring_regex(texts.filter(pa.array(~whole)), visible, CUT + r" \1"), CUT)
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
+        marked = texts.filter(pa.array(~whole))
+        for pattern, replacement in self.CUTS:
+            marked = pc.replace_substring_regex(marked, pattern, replacement)
+        cut = pc.split_pattern(marked, CUT)
         pieces = pc.dictionary_encode(cut.flatten())
         strings = pieces.dictionary.to_pylist()
         new = [s for s in strings if s not in self.known]
