@@ -10,6 +10,8 @@ iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     ``check_every`` steps, where lineage is also cut by storing the vector).
     At each check the geometric tail of the remaining error is extrapolated
     from the observed per-step contraction, which removes most of the slow
-    mode; the stopping rule itself is unchanged.
+    mode; the stopping rule itself is unchanged. Ranks that have not settled
+    after ``max_iter`` steps are an error. A graph without nodes has no ranks.
     """
     nodes, nodes_path = store(graph_nodes(edges), "nodes")
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("r"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
     # A zero-weight link from every node to itself makes every node appear in
@@ -88,6 +93,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
                 ranks, extra_path = store(extrapolated, "ranks")
                 kept.append(extra_path)
         last_change = change
+    else:
+        raise RuntimeError(f"ranks have not settled after {done} steps: they still change by {change}")
     total = ranks.agg(F.sum("r")).first()[0]
     result, _ = store(ranks.select("id", (F.col("r") / F.lit(total)).alias("r")), "pagerank")
     for path in [*kept, nodes_path, links_path]:
@@ -95,7 +102,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_it
     return result
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable ignoring direction.
 
     Min-label propagation: each round, every node takes the least label
@@ -106,7 +113,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "undirected"
     )
     labels, labels_path = store(graph_nodes(edges).select("id", F.col("id").alias("component")), "labels")
-    for _ in range(max_iter):
+    while True:
         offered = undirected.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("component").alias("offer")
         )
@@ -125,7 +132,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels
 
 
-def hop_distances(edges: DataFrame, source: int, max_iter: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: int) -> DataFrame:
     """(id, hops): fewest directed links from ``source``; unreachable ids are absent.
 
     Breadth-first search by frontier: each round follows the links out of
@@ -135,7 +142,7 @@ def hop_distances(edges: DataFrame, source: int, max_iter: int = 10_000) -> Data
     spark = edges.sparkSession
     reached = spark.createDataFrame([(int(source), 0)], "id long, hops int")
     frontier = reached
-    for depth in range(1, max_iter + 1):
+    for depth in count(1):
         nxt, _ = store(
             links.join(checked_broadcast(frontier.select(F.col("id").alias("src"))), "src")
             .select(F.col("dst").alias("id"))
