@@ -1,9 +1,11 @@
 """Forecast, anomaly scores and model helpers on the smallest tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tripkit.operators import models
+from tripkit.operators import forecast, models
 from tripkit.plans import learning
 
 
@@ -48,3 +50,29 @@ def test_features_keep_trips_with_unknown_zones(spark):
     zones = spark.createDataFrame([(1, "Calder")], "LocationID long, Borough string")
     got = {r.PULocationID: (r.pu_borough, r.do_borough, r.duration_s) for r in models.trip_features(trips, zones).collect()}
     assert got == {999: ("(unmatched)", "Calder", 1800), 1: ("Calder", "(unmatched)", 600)}
+
+
+def hourly(spark, hours, extra=()):
+    """Made-up demand of one borough: a daily profile that doubles on Sundays."""
+    start = dt.datetime(2020, 1, 6)
+    rows = [("A", start + dt.timedelta(hours=h), (h % 24 + 1) * (2 if h // 24 % 7 == 6 else 1)) for h in range(hours)]
+    return spark.createDataFrame([*rows, *extra], "borough string, hour_start timestamp_ntz, trips long")
+
+
+def test_forecast_meets_held_out_weeks_and_ignores_a_stray_clock(spark):
+    weeks = 30
+    held_out = {r["hour_start"]: r["trips"] for r in hourly(spark, (weeks + 2) * 168).collect()[weeks * 168 :]}
+    for extra in ((), [("A", dt.datetime(2028, 1, 1), 1), ("A", dt.datetime(2003, 1, 1), 1)]):
+        found = {r["forecast_hour"]: r["forecast_trips"] for r in forecast.seasonal_forecast(hourly(spark, weeks * 168, extra)).collect()}
+        assert found.keys() == held_out.keys()
+        assert all(abs(found[h] - n) <= 0.1 * n for h, n in held_out.items())
+
+
+def test_planted_fares_score_highest(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/yellow_trips.parquet").where("fare_amount > 0 and trip_distance between 1 and 20 and RatecodeID = 1")
+    seconds = (F.unix_seconds(F.col("tpep_dropoff_datetime").cast("timestamp")) - F.unix_seconds(F.col("tpep_pickup_datetime").cast("timestamp")))
+    raw = raw.where(seconds.between(60, 7200)).withColumn("planted", F.xxhash64("tpep_pickup_datetime", "trip_distance") % 50 == 0)
+    wrong = raw.withColumn("fare_amount", F.when(F.col("planted"), F.col("fare_amount") * 10 + 200).otherwise(F.col("fare_amount")))
+    scored = forecast.fare_anomalies(wrong).select("planted", "fare_score").orderBy(F.desc("fare_score")).collect()
+    planted = sum(r["planted"] for r in scored)
+    assert planted > 5 and sum(r["planted"] for r in scored[:planted]) >= 0.9 * planted

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.time import elapsed_seconds
 from tripkit.operators.percentiles import salted_quantile_sketches
 from tripkit.operators.zones import checked_broadcast, join_zones
 from tripkit.session import materialize
-from tripkit.schema import DISTANCE, FARE, PICKUP, PU_ID
+from tripkit.schema import DISTANCE, DO_ID, DROPOFF, FARE, PICKUP, PU_ID
 
 
 def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -20,74 +22,86 @@ def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return join_zones(per_zone, zones, "zone_id", lookup=True).groupBy("borough", "hour_start").agg(F.sum("n").alias("trips"))
 
 
-def seasonal_forecast(demand: DataFrame, history_weeks: int = 4, horizon_hours: int = 14 * 24) -> DataFrame:
-    """Hourly forecast per borough: the mean of the same hour of the week over the last weeks.
+def last_regular_hour(demand: DataFrame, least_share: float = 0.05) -> Column:
+    """The last hour with demand, on a day with at least ``least_share`` of the median day's trips.
 
-    Every borough gets a grid of the history hours (hours without pickups
-    count as zero) and of the forecast hours, which start one hour after the
-    last observed hour and run for ``horizon_hours``. Grids are generated per
-    borough row, so their size is boroughs times hours.
+    A few pickups stamped by a wrong clock form days of their own, far below that.
     """
-    last = demand.agg(F.max("hour_start").alias("last")).scalar()
-    hour = F.expr("INTERVAL 1 HOUR")
-    boroughs = demand.select("borough").distinct()
-    grid = boroughs.select(
-        "borough",
-        F.explode(F.sequence(last - F.expr(f"INTERVAL {history_weeks * 7 * 24 - 1} HOURS"), last, hour)).alias("hour_start"),
-    )
-    history = grid.join(demand, ["borough", "hour_start"], "left").select(
-        "borough", F.weekday("hour_start").alias("dow"), F.hour("hour_start").alias("hod"), F.coalesce("trips", F.lit(0)).alias("trips")
-    )
-    profile = history.groupBy("borough", "dow", "hod").agg(F.avg("trips").alias("forecast_trips"))
-    future = boroughs.select(
-        "borough",
-        F.explode(F.sequence(last + hour, last + F.expr(f"INTERVAL {horizon_hours} HOURS"), hour)).alias("forecast_hour"),
-    ).select("borough", "forecast_hour", F.weekday("forecast_hour").alias("dow"), F.hour("forecast_hour").alias("hod"))
-    return future.join(profile, ["borough", "dow", "hod"]).select("borough", "forecast_hour", "forecast_trips")
-
-
-def fare_anomalies(trips: DataFrame, zones: DataFrame, threshold: float = 5.0, min_group: int = 30) -> DataFrame:
-    """Score each trip's fare against trips like it (distance, duration, rate code, pickup borough).
-
-    Trips are grouped into log-scaled distance and duration bands per rate
-    code and pickup borough; each group's median and interquartile range come
-    from KLL sketches merged per salt and then per group, so a crowded band
-    does not funnel into one reducer. A group with fewer than ``min_group``
-    trips falls back to the band statistics over all rate codes and
-    boroughs. The score is |fare - median| over a robust spread (IQR / 1.349,
-    at least one dollar); ``is_anomaly`` flags scores above ``threshold``.
+    days = demand.groupBy(F.to_date("hour_start").alias("day")).agg(F.sum("trips").alias("n"), F.max("hour_start").alias("last"))
+    usual = days.agg(F.median("n").alias("usual")).scalar()
+    return days.where(F.col("n") >= F.lit(least_share) * usual).agg(F.max("last").alias("last")).scalar()
+
+
+def seasonal_forecast(demand: DataFrame, half_life_weeks: float = 8.0, horizon_hours: int = 14 * 24, start: Column | None = None) -> DataFrame:
+    """Hourly forecast per borough: the mean of the same hour of the week over the whole history.
+
+    A week counts half as much as one ``half_life_weeks`` later, so the level
+    follows recent weeks while all weeks shape the profile. Hours without
+    pickups count as zero. The forecast begins one hour after ``start``, by
+    default the last hour of regular demand, and runs for ``horizon_hours``.
     """
-    d = elapsed_seconds(PICKUP, "tpep_dropoff_datetime")
-    banded = trips.select(
-        "*",
-        F.floor(F.log2(F.lit(1.0) + F.greatest(F.col(DISTANCE), F.lit(0.0)))).cast("int").alias("dist_band"),
-        F.when(d < 0, -1).otherwise(F.floor(F.log2(F.lit(1.0) + d / 60.0))).cast("int").alias("dur_band"),
-        F.coalesce(F.col("RatecodeID").cast("int"), F.lit(-1)).alias("rate_code"),
-    )
-    boroughs = checked_broadcast(
-        zones.groupBy(F.col("LocationID").alias("__zid")).agg(F.min("Borough").alias("pu_borough"))
+    fade = 0.5 ** (1 / half_life_weeks)
+    bounds = demand.select((last_regular_hour(demand) if start is None else start).alias("last")).distinct()
+    dated = demand.join(F.broadcast(bounds), F.col("hour_start") <= F.col("last"))
+    # Every hour of the week occurs once per week of age, so the weights have one sum.
+    age = F.floor(F.timestamp_diff("HOUR", F.col("hour_start"), F.col("last")) / (7 * 24))
+    profile = dated.groupBy("borough", F.weekday("hour_start").alias("dow"), F.hour("hour_start").alias("hod")).agg(
+        (F.sum(F.col("trips") * F.pow(F.lit(fade), age)) * (1 - fade)).alias("level")
     )
-    banded = banded.join(boroughs, banded[PU_ID] == boroughs["__zid"], "left").drop("__zid").withColumn(
-        "pu_borough", F.coalesce(F.col("pu_borough"), F.lit("(unmatched)"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    future = (
+        demand.select("borough").distinct().join(F.broadcast(bounds))
+        .select("borough", F.explode(F.sequence(F.col("last") + hour, F.col("last") + F.expr(f"INTERVAL {horizon_hours} HOURS"), hour)).alias("forecast_hour"))
+        .select("borough", "forecast_hour", F.weekday("forecast_hour").alias("dow"), F.hour("forecast_hour").alias("hod"))
     )
+    return future.join(profile, ["borough", "dow", "hod"], "left").select("borough", "forecast_hour", F.coalesce("level", F.lit(0.0)).alias("forecast_trips"))
+
+
+def _blended(rows: DataFrame, key: str, value: str, prior: int) -> DataFrame:
+    """Median of ``value`` per ``key``, drawn towards zero for small groups: ``n / (n + prior)`` of it."""
+    sketches = salted_quantile_sketches(rows, key, value, k=200)
+    median = F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))
+    return checked_broadcast(materialize(sketches.select(key, (median * F.col("n") / (F.col("n") + prior)).alias(f"{key}_effect")), "fare-stats"))
+
 
-    def stats(keys: list[str], suffix: str) -> DataFrame:
-        sketches = salted_quantile_sketches(banded, keys, FARE, k=200)
-        quartiles = F.array(*[F.kll_sketch_get_quantile_double("sketch", F.lit(p)) for p in (0.25, 0.5, 0.75)])
-        return sketches.select(*keys, F.col("n").alias(f"n_{suffix}"), quartiles.alias(f"q_{suffix}"))
-
-    fine_keys = ["dist_band", "dur_band", "rate_code", "pu_borough"]
-    coarse_keys = ["dist_band", "dur_band"]
-    # Each statistics table is small (one row per band combination); it is
-    # stored once so the size check and the join do not re-aggregate trips.
-    fine = checked_broadcast(materialize(stats(fine_keys, "fine"), "fare-stats"))
-    coarse = checked_broadcast(materialize(stats(coarse_keys, "coarse"), "fare-stats"))
-    joined = banded.join(fine, fine_keys, "left").join(coarse, coarse_keys, "left")
-    q = F.when(F.col("n_fine") >= min_group, F.col("q_fine")).otherwise(F.col("q_coarse"))
-    spread = F.greatest((q[2] - q[0]) / 1.349, F.lit(1.0))
-    scored = joined.select(
-        *trips.columns,
-        q[1].alias("expected_fare"),
-        (F.abs(F.col(FARE) - q[1]) / spread).alias("fare_score"),
+def fare_anomalies(trips: DataFrame, threshold: float = 8.0, prior: int = 50) -> DataFrame:
+    """Score each trip's fare against the fare its distance, duration, zones and time suggest.
+
+    A regression that extreme fares can't sway gives a base fare from distance,
+    duration, hour of day and rate code, so the expected fare rises steadily
+    with distance. Pickup zone, drop-off zone and hour then add the median of
+    what the base misses there; small groups count for less. The score is the
+    distance from the expected fare in units of the usual error, which grows
+    with the fare, at least one dollar; ``is_anomaly`` flags scores above
+    ``threshold``. Trips without a fare have no score.
+    """
+    minutes = F.greatest(elapsed_seconds(PICKUP, DROPOFF) / 60.0, F.lit(0.0))
+    known = trips.select(
+        "*",
+        # Beyond these bounds a distance or duration is itself an error and says nothing about the fare.
+        F.least(F.greatest(F.coalesce(F.col(DISTANCE), F.lit(0.0)), F.lit(0.0)), F.lit(100.0)).alias("miles"),
+        F.least(F.coalesce(minutes, F.lit(0.0)), F.lit(180.0)).alias("minutes"),
+        F.coalesce(F.hour(PICKUP), F.lit(-1)).alias("hour"),
+        F.coalesce(F.col("RatecodeID").cast("int"), F.lit(0)).alias("rate"),
+        F.coalesce(F.col(PU_ID).cast("long"), F.lit(-1)).alias("pickup_zone"),
+        F.coalesce(F.col(DO_ID).cast("long"), F.lit(-1)).alias("dropoff_zone"),
     )
-    return scored.withColumn("is_anomaly", F.col("fare_score") > threshold)
+    flat = [(F.col("rate") == code).cast("double").alias(f"rate_{code}") for code in (2, 3, 5)]
+    metered = F.when(F.col("rate").isin(2, 5), 0.0).otherwise(1.0)
+    features = known.select("*", *flat, (F.col("miles") * metered).alias("metered_miles"), (F.col("minutes") * metered).alias("metered_minutes"))
+    names = ["metered_miles", "metered_minutes", "rate_2", "rate_3", "rate_5"]
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(features)
+    usable = rows.where(F.col(FARE).isNotNull() & (F.col(FARE) > 0))
+    if usable.isEmpty():
+        return trips.select("*", F.lit(None).cast("double").alias("expected_fare"), F.lit(None).cast("double").alias("fare_score"), F.lit(None).cast("boolean").alias("is_anomaly"))
+    model = LinearRegression(labelCol=FARE, predictionCol="expected_fare", loss="huber", maxIter=50).fit(usable.select("features", F.col(FARE).cast("double")))
+    scored = model.transform(rows)
+    for key in ("pickup_zone", "dropoff_zone", "hour"):
+        missed = scored.where(F.col(FARE) > 0).select(key, (F.col(FARE) - F.col("expected_fare")).alias("missed"))
+        scored = scored.join(_blended(missed, key, "missed", prior), key, "left")
+        scored = scored.withColumn("expected_fare", F.col("expected_fare") + F.coalesce(f"{key}_effect", F.lit(0.0)))
+    error = F.abs(F.col(FARE) - F.col("expected_fare"))
+    level = F.greatest(F.col("expected_fare"), F.lit(1.0))
+    usual = scored.where(F.col(FARE) > 0).agg(F.percentile_approx(error / level, F.lit(0.5), F.lit(1000)).alias("usual")).first()["usual"]
+    result = scored.withColumn("fare_score", error / F.greatest(level * (1.4826 * usual), F.lit(1.0)))
+    return result.select(*[result[c] for c in trips.columns], "expected_fare", "fare_score", (F.col("fare_score") > threshold).alias("is_anomaly"))
