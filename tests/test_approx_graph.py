@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tripkit.operators import graph
+from tripkit.operators.percentiles import exact_percentiles
 from tripkit.plans import approximate
 
 
@@ -132,3 +133,20 @@ def test_salted_sketches_handle_a_hot_group(spark):
             assert value in values
             lo, hi = sum(1 for v in values if v < value), sum(1 for v in values if v <= value)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_graph_loops_end_only_when_done(spark):
+    chain = spark.createDataFrame([(i, i + 1, 1) for i in range(30)], "src long, dst long, w long")
+    assert {r.component for r in graph.connected_components(chain).collect()} == {0}
+    assert {r.id: r.hops for r in graph.hop_distances(chain, 0).collect()} == {i: i for i in range(31)}
+    with pytest.raises(RuntimeError, match="not settled"):
+        graph.pagerank(chain, tol=0.0, max_iter=2, check_every=2)
+    assert graph.pagerank(chain.limit(0)).collect() == []
+
+
+def test_exact_percentiles_with_one_value_on_half_the_rows(spark):
+    values = [5.0] * 500 + [float(i) for i in range(500)]
+    rows = spark.createDataFrame([("g", v) for v in values] + [("g", None)], "g string, v double")
+    found = exact_percentiles(rows, "g", "v", {"low": 0.25, "half": 0.5, "high": 0.9}, partitions=8).first()
+    assert found["n"] == 1000
+    assert [found[c] for c in ("low", "half", "high")] == pytest.approx(np.percentile(values, [25, 50, 90]).tolist())
