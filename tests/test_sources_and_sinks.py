@@ -165,3 +165,21 @@ def test_command_line_publishes_reports(spark, data_root, tmp_path, capsys):
         "5_average_tips_by_borough.csv",
     ]
     assert "2-4_trips_and_speed_per_hour" in capsys.readouterr().out
+
+
+def test_quoted_labels_survive_a_csv_lookup(spark, tmp_path):
+    path = tmp_path / "zones.csv"
+    path.write_text('LocationID,Borough\r\n1,"Say ""hi"", you"\r\n')
+    from tripkit.sources.zones import read_zones, write_zones_csv
+
+    zones = read_zones(spark, str(path))
+    write_zones_csv(zones, str(tmp_path / "again.csv"))
+    assert [r.Borough for r in zones.collect()] == [r.Borough for r in read_zones(spark, str(tmp_path / "again.csv")).collect()] == ['Say "hi", you']
+
+
+def test_a_report_leaves_no_other_file(spark, tmp_path):
+    from tripkit.sources.report_csv import write_report
+
+    for _ in range(2):
+        write_report(spark.range(2), str(tmp_path / "out"), "2_trips_per_hour")
+        assert [p.name for p in (tmp_path / "out").iterdir()] == ["2_trips_per_hour.csv"]

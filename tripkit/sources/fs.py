@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -68,17 +69,36 @@ def remove(spark: SparkSession, path: str) -> None:
 def rename_replacing(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, replacing an existing target file.
 
-    Uses Hadoop's FileContext rename with the OVERWRITE option, which every
-    Hadoop filesystem implements (checksum files follow on local disk).
+    Uses Hadoop's FileContext rename with the OVERWRITE option. Stores that
+    only offer the older FileSystem interface get a plain rename after the old
+    target is gone. The checksum file that follows on local disk is removed.
     Raises if the filesystem refuses.
     """
     jvm = _jvm(spark)
     src, dst = hadoop_path(spark, source), hadoop_path(spark, target)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), _conf(spark))
+    fs = dst.getFileSystem(_conf(spark))
+    try:
+        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), _conf(spark))
+    except Py4JJavaError as error:
+        if "UnsupportedFileSystemException" not in str(error.java_exception):
+            raise
+        fs.delete(dst, False)
+        if not fs.rename(src, dst):
+            raise OSError(f"can't move {source} to {target}") from error
+        return
     rename_enum = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename_enum, 1)
     options[0] = rename_enum.OVERWRITE
     fc.rename(src, dst, options)
+    checksum = jvm.org.apache.hadoop.fs.Path(dst.getParent(), f".{dst.getName()}.crc")
+    if fs.exists(checksum):
+        fs.delete(checksum, False)
+
+
+def set_modified(spark: SparkSession, path: str, when_ms: int) -> None:
+    """Set a file's modification time, by which file streams order their input."""
+    p, fs = _fs(spark, path)
+    fs.setTimes(p, when_ms, -1)
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:

@@ -22,7 +22,7 @@ def read_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+        raw = spark.read.option("header", True).option("mode", "FAILFAST").option("escape", '"').csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
     return prepare_zones(raw)
@@ -35,6 +35,7 @@ def write_zones_csv(df: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
+        .option("escape", '"')
         .option("lineSep", "\r\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
