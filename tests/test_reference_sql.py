@@ -57,6 +57,8 @@ CASES = {
     "quarantine_invalid_trips": (analysis.quarantine_invalid_trips, analysis.QUARANTINE_INVALID_TRIPS_SQL),
     "duplicate_trip_audit": (analysis.duplicate_trip_audit, analysis.DUPLICATE_TRIP_AUDIT_SQL),
     "distinct_trips": (analysis.distinct_trips, analysis.DISTINCT_TRIPS_SQL),
+    "report_denominators": (analysis.report_denominators, analysis.REPORT_DENOMINATORS_SQL),
+    "zone_service_report": (analysis.zone_service_report, analysis.ZONE_SERVICE_REPORT_SQL),
     "zone_flow_components": (graph.zone_flow_components, graph.ZONE_FLOW_COMPONENTS_SQL),
     "hub_hop_distance": (graph.hub_hop_distance, graph.HUB_HOP_DISTANCE_SQL),
 }

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.operators import percentiles, profiles, quality
+from tripkit.operators import percentiles, profiles, quality, reports
 from tripkit.operators.span import observation_span
 from tripkit.plans import tables
-from tripkit.schema import TRIP_COLUMNS
-from tripkit.session import work_dir
+from tripkit.schema import FARE, PU_ID, TRIP_COLUMNS
+from tripkit.session import materialize, work_dir
 
 _ONE_LABEL = "(SELECT LocationID, min(Borough) AS Borough FROM taxi_zones GROUP BY LocationID)"
 _SECS = "date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime)"
@@ -374,3 +374,55 @@ def distinct_trips(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM yellow_trips"
+
+
+def report_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate reports with the raw count and the span that each rate is made of."""
+    trips, zones = tables.trips(spark, tables_dir), tables.zones(spark, tables_dir)
+    span = materialize(observation_span(trips), "span")
+    parts = [
+        ("1_trips_per_borough", "borough", "span_days", reports.trips_per_borough(trips, zones, span, with_counts=True)),
+        ("2_trips_per_hour", "hour", "span_days", reports.trips_per_hour(trips, span, with_counts=True)),
+        ("3_trips_per_month", "month", "span_years", reports.trips_per_month(trips, span, with_counts=True)),
+    ]
+    rows = [
+        report.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("key"), "n_trips", F.col(unit).cast("long").alias("span"), "trips")
+        for name, key, unit, report in parts
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+REPORT_DENOMINATORS_SQL = """
+WITH s AS (
+    SELECT date_sub('second', min(tpep_pickup_datetime), max(tpep_pickup_datetime)) // 86400 AS days,
+           date_sub('year', min(tpep_pickup_datetime), max(tpep_pickup_datetime)) AS years FROM yellow_trips),
+c AS (
+    SELECT '1_trips_per_borough' AS report, z.Borough AS key, count(*) AS n, 'd' AS unit
+    FROM yellow_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID GROUP BY 2
+    UNION ALL SELECT '2_trips_per_hour', CAST(hour(tpep_pickup_datetime) AS VARCHAR), count(*), 'd' FROM yellow_trips GROUP BY 2
+    UNION ALL SELECT '3_trips_per_month', upper(monthname(tpep_pickup_datetime)), count(*), 'y' FROM yellow_trips GROUP BY 2)
+SELECT report, key, n AS n_trips, CAST(if(unit = 'd', days, years) AS BIGINT) AS span,
+       CAST(n // NULLIF(if(unit = 'd', days, years), 0) AS BIGINT) AS trips
+FROM c, s
+"""
+
+
+def zone_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean fare by the service zone of the pickup, one label per zone id."""
+    per_zone = _raw(spark, tables_dir).groupBy(F.col(PU_ID).alias("zone_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(FARE).alias("fares"), F.count(FARE).alias("with_fare")
+    )
+    labels = tables.raw_table(spark, tables_dir, tables.ZONES).groupBy(F.col("LocationID").cast("long").alias("zone_id")).agg(F.min("service_zone").alias("service_zone"))
+    return (
+        per_zone.join(labels, "zone_id")
+        .groupBy("service_zone")
+        .agg(F.sum("n").alias("trips"), (F.try_divide(F.sum("fares"), F.sum("with_fare"))).alias("avg_fare"))
+    )
+
+
+ZONE_SERVICE_REPORT_SQL = """
+SELECT service_zone, count(*) AS trips, avg(fare_amount) AS avg_fare
+FROM yellow_trips t JOIN (SELECT LocationID, min(service_zone) AS service_zone FROM taxi_zones GROUP BY 1) z
+  ON t.PULocationID = z.LocationID
+GROUP BY 1
+"""
