@@ -31,8 +31,10 @@ from tripkit.llm.words import split_words, text_slices
 
 WORD_END = "</w>"
 END = "\U0010fffd"
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 250_000
+# Encoding needs many times the memory of its text, so it takes small slices.
+ENCODE_BYTES = 1 << 20
 
 
 def packed(ids: list[int]) -> bytes:
@@ -68,7 +70,7 @@ class WordEncoder:
             self.automaton.add_word(plain, i)
             self.lengths[i] = len(plain)
         self.automaton.make_automaton()
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         names = [self.tokens.get(i) or next(t for t, k in self.specials.items() if k == i) for i in range(len(self.ids) + len(self.specials))]
         # Arrow keeps these strings in one buffer with a table of offsets.
@@ -92,12 +94,13 @@ class WordEncoder:
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether ``right`` may stand after ``left`` (-1: at the start of a piece)."""
-        known = self.neighbours.get((left, right))
+        pair = (left + 1) * len(self.tokens) + right
+        known = self.neighbours.get(pair)
         if known is None:
             if len(self.neighbours) >= CACHED_PAIRS:
                 self.neighbours.clear()
             tokens = [self.tokens[i] for i in (left, right) if i >= 0]
-            known = self.neighbours[left, right] = self._merged("".join(map(self._marked, tokens))) == tokens
+            known = self.neighbours[pair] = self._merged("".join(map(self._marked, tokens))) == tokens
         return known
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -203,7 +206,7 @@ def encode(docs: DataFrame, definition: str, decoded: bool = False, id_column: s
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", ENCODE_BYTES):
                 words, bounds = split_words(texts)
                 distinct = pc.dictionary_encode(words)
                 codes = distinct.indices.to_numpy(zero_copy_only=False)

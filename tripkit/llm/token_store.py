@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripkit.llm.bpe import gather, packed
+from tripkit.llm.bpe import ENCODE_BYTES, gather, packed
 from tripkit.llm.words import text_slices
 from tripkit.operators.zones import checked_broadcast
 
 BLOCK = 512
 SEGMENT_IDS = 1 << 20
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 CUT = "\x00"
 
 
@@ -187,7 +187,7 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int =
             )
 
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", ENCODE_BYTES):
                 ids, bounds = encoder.encode(texts)
                 held.append((rows.column("id"), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
                 if sum(len(x) for _, _, x in held) >= SEGMENT_IDS:
