@@ -3,8 +3,8 @@
 The encoder doesn't replay merges. An Aho-Corasick automaton finds every token
 in a piece of text in one pass. From the left, the longest token is taken that
 may follow the one before it; where none may, the last token is taken back and
-a shorter one tried. Two tokens may be neighbours if byte-pair encoding splits
-their joined text into just these two. A sequence whose neighbours all pass is
+a shorter one tried. Two tokens may be neighbours if no merge would join parts
+of both. A sequence whose neighbours all pass is
 the encoding that the merges would give.
 
 Each distinct word of a slice of documents is encoded once and its ids are
@@ -14,10 +14,12 @@ then gathered for all its places.
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,12 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripkit.llm.words import split_words, text_slices
+from tripkit.llm.words import GOLDEN, split_words, text_slices
 
 WORD_END = "</w>"
 END = "\U0010fffd"
+GAP = "\U0010fffc"
 CACHED_WORDS = 200_000
-CACHED_PAIRS = 250_000
+PAIR_BITS = 20
 # Encoding needs many times the memory of its text, so it takes small slices.
 ENCODE_BYTES = 1 << 20
 
@@ -61,69 +64,103 @@ class WordEncoder:
         self.specials = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else re.compile("(?!)")
         self.ids = model["vocab"]
-        self.tokens = {i: t for t, i in self.ids.items()}
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
+        count = max(self.ids.values()) + 1
+        # The merge that makes each token: its rank and the two parts; characters have none.
+        self.ranks: dict[tuple[int, int], int] = {}
+        self.made, self.first, self.second = [0] * count, [-1] * count, [-1] * count
+        for rank, merge in enumerate(model["merges"]):
+            one, two = merge if isinstance(merge, list) else merge.split(" ")
+            pair, token = (self.ids[one], self.ids[two]), self.ids[one + two]
+            if self.first[token] >= 0 or max(self.made[pair[0]], self.made[pair[1]]) > rank:
+                raise ValueError("expected one merge for each token, after those of its parts")
+            self.ranks[pair] = rank
+            self.made[token], (self.first[token], self.second[token]) = rank, pair
         self.automaton = ahocorasick.Automaton()
-        self.lengths: dict[int, int] = {}
+        self.sizes = np.zeros(count, np.int64)
         for token, i in self.ids.items():
-            plain = self._marked(token)
-            self.automaton.add_word(plain, i)
-            self.lengths[i] = len(plain)
+            # A token whose parts would be torn apart by an earlier merge never arises.
+            if self.first[i] < 0 or self._may_follow(self.first[i], self.second[i], self.made[i]):
+                plain = token[: -len(WORD_END)] + END if token.endswith(WORD_END) and token != WORD_END else token
+                self.automaton.add_word(plain, i)
+                self.sizes[i] = len(plain)
         self.automaton.make_automaton()
-        self.neighbours: dict[int, bool] = {}
+        self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self.words: dict[str, bytes] = {}
-        names = [self.tokens.get(i) or next(t for t, k in self.specials.items() if k == i) for i in range(len(self.ids) + len(self.specials))]
+        by_id = {i: t for t, i in (self.ids | self.specials).items()}
+        names = [by_id[i] for i in range(len(by_id))]
         # Arrow keeps these strings in one buffer with a table of offsets.
         self.texts = pa.array([name + " " for name in names], pa.large_string())
 
-    @staticmethod
-    def _marked(token: str) -> str:
-        return token[: -len(WORD_END)] + END if token.endswith(WORD_END) and token != WORD_END else token
-
-    def _merged(self, text: str) -> list[str]:
-        """Byte-pair encoding by its definition, for the short text of two tokens."""
-        parts = [c for c in text if c != END]
-        if text.endswith(END):
-            parts[-1] += WORD_END
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether ``right`` may stand after ``left`` (-1: at the start of a piece)."""
-        pair = (left + 1) * len(self.tokens) + right
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) >= CACHED_PAIRS:
-                self.neighbours.clear()
-            tokens = [self.tokens[i] for i in (left, right) if i >= 0]
-            known = self.neighbours[pair] = self._merged("".join(map(self._marked, tokens))) == tokens
-        return known
-
-    def encode_piece(self, piece: str) -> list[int]:
-        text = piece + END
-        found: list[list[int]] = [[] for _ in text]
-        for last, token in self.automaton.iter(text):
-            found[last - self.lengths[token] + 1].append(token)  # ends rise, so lengths do
-        # A valid encoding of the text up to a position is unique, so a token
-        # that failed at a position fails there for good.
-        at, chosen = 0, []
-        while at < len(text):
-            options = found[at]
-            while options and not self._may_follow(chosen[-1] if chosen else -1, options[-1]):
-                options.pop()
-            if options:
-                chosen.append(options[-1])
-                at += self.lengths[options[-1]]
-            elif chosen:
-                at -= self.lengths[chosen.pop()]
-                found[at].pop()
-            else:
-                raise ValueError(f"no encoding for {piece!r}")
-        return chosen
+    def _may_follow(self, left: int, right: int, before: float = math.inf) -> bool:
+        """Whether the merges leave ``left`` and ``right`` apart, up to rank ``before``.
+
+        While the two tokens are put together, ever longer parts meet at their
+        border. They stay apart unless two such parts have a merge that comes
+        before each is merged into its own token. Of equal merges, the left
+        one comes first.
+        """
+        tail, tail_until = left, before
+        while tail >= 0:
+            head, head_until = right, before
+            while head >= 0:
+                rank = self.ranks.get((tail, head))
+                if rank is not None and rank < tail_until and rank <= head_until:
+                    return False
+                head, head_until = self.first[head], self.made[head]
+            tail, tail_until = self.second[tail], self.made[tail]
+        return True
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_may_follow`` for many pairs (left -1: start of a piece), with a table of pairs seen before."""
+        pairs = (left + 1) * len(self.sizes) + right
+        slots = (pairs.astype(np.uint64) * GOLDEN) >> np.uint64(64 - PAIR_BITS)
+        known = self.pairs[slots]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            distinct, places = np.unique(pairs[new], return_inverse=True)
+            lefts, rights = np.divmod(distinct, len(self.sizes))
+            fits = np.fromiter(map(self._may_follow, (lefts - 1).tolist(), rights.tolist()), np.int64, len(distinct))
+            known[new] = self.pairs[slots[new]] = 2 * pairs[new] + fits[places]
+        return known & 1 > 0
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece. All pieces advance together, by one token or one step back at a time."""
+        if not pieces:
+            return []
+        text = "".join([piece + END + GAP for piece in pieces])
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)[::-1]
+        starts = found[:, 0] - self.sizes[found[:, 1]] + 1
+        # The tokens that begin at each place, longest first, and the next one to try there.
+        tokens = np.append(found[np.argsort(starts, kind="stable"), 1], 0)
+        limit = np.cumsum(np.bincount(starts, minlength=len(text)))
+        upcoming = np.concatenate(([0], limit[:-1]))
+        last = np.full(len(text), -1)  # the token that ends before each place
+        goals = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 2) - 1
+        at, goal = np.concatenate(([0], goals[:-1] + 1)), goals
+        # A valid encoding of the text up to a place is unique, so a token
+        # that failed at a place fails there for good.
+        while len(at):
+            left, token = last[at], tokens[upcoming[at]]
+            stuck = upcoming[at] == limit[at]
+            if (left[stuck] < 0).any():
+                raise ValueError("a piece of text has characters outside the vocabulary")
+            fits = ~stuck & self._fit(left, token)
+            ahead = at + self.sizes[token]
+            last[ahead[fits]] = token[fits]
+            tried = np.where(stuck, at - self.sizes[left], at)
+            upcoming[tried[~fits]] += 1
+            at = np.where(fits, ahead, tried)
+            going = at < goal
+            at, goal = at[going], goal[going]
+        # Walk back from the ends; places that were given up are not on the way.
+        chosen, at = np.zeros(len(text), bool), goals
+        while len(at):
+            chosen[at] = True
+            at = at - self.sizes[last[at]]
+            at = at[last[at] >= 0]
+        data = last[chosen].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(chosen)[goals]).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _encode_plain(self, words: list[str]) -> list[bytes]:
         """Encode words that hold neither special tokens nor white space beyond ASCII."""
@@ -135,7 +172,7 @@ class WordEncoder:
         firsts = np.searchsorted([span[0] for _, span in pieces], starts)
         index: dict[str, int] = {}
         codes = np.array([index.setdefault(piece, len(index)) for piece, _ in pieces])
-        ids, ends = gather(codes, [packed(self.encode_piece(piece)) for piece in index])
+        ids, ends = gather(codes, self.encode_pieces(list(index)))
         data, bounds = ids.astype("<u4").tobytes(), (4 * ends[firsts]).tolist()
         return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
@@ -145,8 +182,8 @@ class WordEncoder:
             if part in self.specials:
                 ids += packed([self.specials[part]])
             else:
-                for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part)):
-                    ids += packed(self.encode_piece(piece))
+                pieces = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))
+                ids += b"".join(self.encode_pieces([piece for piece, _ in pieces]))
         return ids
 
     def encode_words(self, words: list[str]) -> list[bytes]:
