@@ -80,6 +80,47 @@ def test_versioned_table_replay_is_idempotent(spark, tmp_path):
     assert [tuple(r) for r in table.latest(spark).collect()] == [("a", 2)]
 
 
+def test_versioned_table_keeps_what_a_replay_needs(spark, tmp_path):
+    table = VersionedTable(str(tmp_path / "t"))
+    merge = table.add(["k"], ["n"])
+    batch = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    for batch_id in (0, 1, 2, 3, 3, 3):
+        merge(batch, batch_id)
+    assert sorted(os.listdir(table.path)) == ["v=000000000002", "v=000000000003"]
+    # A later run leaves alone what an earlier run wrote.
+    later = VersionedTable(table.path)
+    later.add(["k"], ["n"])(batch, 4)
+    assert len(os.listdir(table.path)) == 3
+    assert [tuple(r) for r in later.latest(spark).collect()] == [("a", 5)]
+
+
+def test_totals_are_right_after_a_stop_between_write_and_commit(spark, tmp_path, monkeypatch):
+    src, ckpt, out = _dirs(tmp_path)
+    for i in range(len(DELIVERIES)):
+        _deliver(src, i)
+    write = VersionedTable.write_version
+
+    def write_and_stop(table, df, batch_id):
+        write(table, df, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(VersionedTable, "write_version", write_and_stop)
+    with pytest.raises(Exception, match="stopped before the commit"):
+        jobs.daily_totals_upsert(spark, src, ckpt, out)
+    monkeypatch.undo()
+    assert not os.path.exists(f"{ckpt}/commits/1")
+    got = {str(r.pickup_date): r.trips for r in jobs.daily_totals_upsert(spark, src, ckpt, out).collect()}
+    assert got == {"2020-01-01": 5, "2020-01-02": 1}
+
+
+def test_dedup_without_files_is_empty(spark, tmp_path):
+    src, ckpt, out = _dirs(tmp_path)
+    os.makedirs(src)
+    got = jobs.distinct_rows(spark, src, ckpt, out)
+    assert got.count() == 0 and "tpep_pickup_datetime" in got.columns
+
+
 def test_hourly_profile_and_quarantine(spark, tmp_path, zones):
     src, ckpt, out = _dirs(tmp_path)
     for i in range(len(DELIVERIES)):

@@ -121,12 +121,13 @@ def distinct_rows(spark: SparkSession, source_dir: str, checkpoint_dir: str, out
 
     The set of rows seen so far is kept in the state store (partitioned by
     row hash across ``spark.sql.shuffle.partitions``); the Parquet file sink
-    commits each batch exactly once through its metadata log.
+    commits each batch exactly once through its metadata log. The result is
+    empty while no file has arrived.
     """
     stream = trip_stream(spark, source_dir, files_per_batch)
     unique = stream.dropDuplicates(stream.columns)
     _run(unique.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return spark.read.parquet(output_dir)
+    return spark.read.schema(RAW_TRIP_SCHEMA).parquet(output_dir)
 
 
 def quarantine(spark: SparkSession, source_dir: str, zones: DataFrame, checkpoint_dir: str, output_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -5,14 +5,14 @@ A ``VersionedTable`` keeps a small result table as numbered versions
 merges its rows into it, and writes version N with an overwrite. A batch
 replayed after a restart therefore recomputes the same version from the
 same predecessor, so no batch is ever applied twice, and readers always see
-a complete version. It suits result tables whose size is bounded by their
+a complete version. Only the version of the running batch and the one before
+it can still be needed, so a run removes its own older versions; each finished
+run leaves at most two. It suits result tables whose size is bounded by their
 keys (hours, dates, windows per borough), not by the trip count.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +22,25 @@ from tripkit.sources import fs
 class VersionedTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-
-    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
-        if not fs.exists(spark, self.path):
-            return []
-        found = []
-        for e in fs.list_children(spark, self.path):
-            if e.is_dir and e.name.startswith("v=") and fs.exists(spark, f"{e.path}/_SUCCESS"):
-                found.append((int(e.name[2:]), e.path))
-        return sorted(found)
+        self._written: list[str] = []
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The latest committed version (optionally the latest below ``before``)."""
-        versions = [v for v in self._versions(spark) if before is None or v[0] < before]
-        return spark.read.parquet(versions[-1][1]) if versions else None
+        if not fs.exists(spark, self.path):
+            return None
+        versions = [(int(e.name[2:]), e.path) for e in fs.list_children(spark, self.path) if e.is_dir and e.name.startswith("v=")]
+        for number, path in sorted(versions, reverse=True):
+            if (before is None or number < before) and fs.exists(spark, f"{path}/_SUCCESS"):
+                return spark.read.parquet(path)
+        return None
 
     def write_version(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
+        path = f"{self.path}/v={batch_id:012d}"
+        df.write.mode("overwrite").parquet(path)
+        *old, path = sorted({*self._written, path})
+        for version in old[:-1]:
+            fs.remove(df.sparkSession, version)
+        self._written = [*old[-1:], path]
 
     def replace_all(self):
         """foreachBatch function for complete output: each batch is the whole table."""
@@ -108,7 +110,3 @@ class BatchPartitionedTable:
         if not committed:
             return spark.createDataFrame([], schema)
         return spark.read.option("basePath", self.path).parquet(*committed).drop("batch")
-
-
-def union_frames(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
