@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from tripkit.operators import graph
+from tripkit.operators import approx, graph
 from tripkit.operators.percentiles import exact_percentiles
 from tripkit.plans import approximate
 
@@ -51,6 +51,12 @@ def test_distinct_pairs_within_five_percent(spark, sf):
         assert abs(got[b] - n) <= 0.05 * n
 
 
+def test_heavy_values_skip_nulls_and_rare_values(spark):
+    rows = spark.range(1000).selectExpr("case when id < 300 then null when id < 500 then 7 else id end as v")
+    assert [tuple(r) for r in approx.heavy_hitters(rows, "v").collect()] == [(7, 200)]
+    assert approx.heavy_hitters(rows.limit(0), "v").collect() == []
+
+
 def test_heavy_pickup_zones(spark, sf):
     got = {r.location_id: r.est_trips for r in approximate.approx_heavy_pickup_zones(spark, sf).collect()}
     counts = dict(_duck(f"SELECT PULocationID, count(*) FROM '{sf}/yellow_trips.parquet' GROUP BY 1"))

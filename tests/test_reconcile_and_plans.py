@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripkit.operators.reconcile import compare_cells, compare_exact, percent_deviation
-from tripkit.plans import analysis, core
+from tripkit.plans import analysis, approximate, core
 
 
 def test_compare_cells_reports_deviation(spark):
@@ -46,6 +46,15 @@ def test_report_scan_reads_only_needed_columns(spark, data_root):
     assert scans and all("ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in line for line in scans)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [core.trips_per_hour, core.trips_per_month, core.trips_per_borough, core.trips_per_borough_lookup, core.hourly_profile, approximate.approx_heavy_pickup_zones],
+)
+def test_reports_scan_trips_once(spark, data_root, job):
+    scans = [line for line in _plan(job(spark, f"{data_root}/sf0.001")).splitlines() if "FileScan parquet" in line and "yellow_trips" in line]
+    assert len(scans) == 1
+
+
 def test_borough_report_aggregates_before_zone_join(spark, data_root):
     df = core.trips_per_borough_lookup(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().optimizedPlan().toString()

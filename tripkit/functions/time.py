@@ -31,9 +31,14 @@ def month_number(ts: Column | str) -> Column:
     return F.month(_col(ts)).cast("int")
 
 
+def name_of_month(number: Column | str) -> Column:
+    """Upper-case English name of a month number, locale independent."""
+    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), _col(number))
+
+
 def month_name(ts: Column | str) -> Column:
-    """Upper-case English month name, locale independent."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(_col(ts)))
+    """Upper-case English month name of a time."""
+    return name_of_month(month_number(ts))
 
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:

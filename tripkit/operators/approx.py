@@ -2,8 +2,8 @@
 
 Each uses a mergeable summary so that tasks keep a small sketch per group
 and only sketches cross the network: KLL quantile sketches for medians and
-percentiles, HyperLogLog sketches for distinct counts, and a frequent-items
-summary to find heavy hitters, whose counts are then made exact. Sketches
+percentiles, HyperLogLog sketches for distinct counts, and frequent-items
+sketches for heavy hitters. Sketches
 are merged in two levels (per group and salt, then per group) so that a
 group holding a large share of the rows is merged by many reducers, and
 zone sketches are labeled with boroughs only after aggregation.
@@ -11,11 +11,13 @@ zone sketches are labeled with boroughs only after aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.percentiles import salted_quantile_sketches
-from tripkit.operators.zones import checked_broadcast, join_zones
+from tripkit.operators.zones import join_zones
 from tripkit.schema import DO_ID, PU_ID, TIP
 
 
@@ -37,22 +39,26 @@ def distinct_pairs_per_borough(trips: DataFrame, zones: DataFrame, lg_config_k:
     return merged.select("borough", F.hll_sketch_estimate("sketch").cast("long").alias("distinct_pairs"))
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, support: float = 0.008) -> DataFrame:
-    """Values holding at least ``share`` of all rows, with their counts.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000, salts: int = 64) -> DataFrame:
+    """Values holding at least ``share`` of all rows, with their estimated counts, from one scan.
 
-    A frequent-items pass (no false negatives above ``support``) proposes at
-    most ``1 / support`` candidates; a second pass counts the candidates
-    exactly while counting all rows, and keeps those at or above ``share``.
+    Each task keeps a frequent-items sketch of at most ``tracked`` values;
+    sketches are combined per salt and then once more. Counts are exact while
+    there are fewer distinct values than that, and otherwise off by a few
+    rows in ``tracked``. Nulls count as rows, but are not reported.
     """
-    if not 0 < support <= share:
-        raise ValueError("support must be in (0, share]")
-    found = df.stat.freqItems([column], support)
-    candidates = found.select(F.explode(F.col(f"{column}_freqItems")).alias("__cand")).distinct()
-    tagged = df.select(column).join(checked_broadcast(candidates), F.col(column) == F.col("__cand"), "left")
-    counts = tagged.groupBy("__cand").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).scalar()
-    return counts.where(F.col("__cand").isNotNull() & (F.col("n") >= F.lit(share) * total)).select(
-        F.col("__cand").alias(column), F.col("n").alias("est_n")
+    if not 2 / tracked <= share <= 1:
+        raise ValueError("share must lie between 2 / tracked and 1")
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias("sketch")
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
+    salted = df.groupBy((F.spark_partition_id() % salts).alias("salt")).agg(sketch, F.count(F.lit(1)).alias("total"))
+    # Grouped by a constant, because combining no sketch at all fails: an empty table gives no row.
+    merged = salted.groupBy(F.lit("all")).agg(combined, F.sum("total").alias("total"))
+    # At most 1 / share values can hold that share; twice as many leaves room for errors of the estimates.
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    found = merged.select("total", F.inline(top))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(share) * F.col("total"))).select(
+        F.col("item").alias(column), F.col("count").alias("est_n")
     )
 
 

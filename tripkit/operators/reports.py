@@ -14,12 +14,12 @@ total distance over total whole-second duration in hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.arith import int_div, safe_divide
-from tripkit.functions.time import elapsed_seconds, month_number, pickup_hour
-from tripkit.operators.span import observation_span, span_from_bounds, span_scalar
+from tripkit.functions.time import elapsed_days, elapsed_seconds, elapsed_years, month_number, name_of_month, pickup_hour
+from tripkit.operators.span import span_from_bounds, span_scalar
 from tripkit.operators.zones import join_zones
 from tripkit import session
 from tripkit.schema import (
@@ -28,7 +28,6 @@ from tripkit.schema import (
     DISTANCE,
     DO_ID,
     DROPOFF,
-    MONTH_NAMES,
     PICKUP,
     PU_ID,
     TIP,
@@ -42,24 +41,13 @@ from tripkit.schema import (
 # ---------------------------------------------------------------- partials
 
 
-def hour_month_partials(trips: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
-    """Per (hour, month) of pickup: count, distance, whole-second duration, first/last pickup.
+def _first_and_last() -> list[Column]:
+    return [F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")]
 
-    At most 288 rows per ``by`` group; every time-keyed report and the span
-    are derived from it.
-    """
-    return trips.groupBy(*by, pickup_hour(PICKUP).alias("hour"), month_number(PICKUP).alias("month")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(DISTANCE).alias("distance"),
-        F.sum(elapsed_seconds(PICKUP, DROPOFF)).alias("seconds"),
-        F.min(PICKUP).alias("first_pickup"),
-        F.max(PICKUP).alias("last_pickup"),
-    )
 
-
-def zone_partials(trips: DataFrame, id_col: str, by: list[str] | tuple = (), with_tips: bool = False) -> DataFrame:
-    """Per zone id: trip count (and tip sum). One row per id in use."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+def zone_partials(trips: DataFrame, id_col: str, by: list[str] | tuple = (), with_tips: bool = False, with_bounds: bool = False) -> DataFrame:
+    """Per zone id: trip count (and tip sum, and first and last pickup). One row per id in use."""
+    aggs = [F.count(F.lit(1)).alias("n"), *(_first_and_last() if with_bounds else [])]
     if with_tips:
         aggs.append(F.sum(TIP).alias("tip_sum"))
     return trips.groupBy(*by, F.col(id_col).alias("zone_id")).agg(*aggs)
@@ -112,7 +100,17 @@ def split_partials(partials: DataFrame, by: list[str] | tuple = ()) -> tuple[Dat
 
 
 def _attach_span(df: DataFrame, span, unit: str, by) -> DataFrame:
-    """Add the span column: joined per ``by`` group, a scalar subquery, or a known value (a Row)."""
+    """Add the span column: joined per ``by`` group, a scalar subquery, or a known value (a Row).
+
+    Without a span, it follows from the first and last pickup that each row of
+    ``df`` carries. ``df`` then has one row per hour, month or zone id, so the
+    window over all of them is small, and trips need no second scan.
+    """
+    if span is None:
+        rows = Window.partitionBy()
+        elapsed = elapsed_days if unit == "span_days" else elapsed_years
+        bounds = df.withColumns({"first_pickup": F.min("first_pickup").over(rows), "last_pickup": F.max("last_pickup").over(rows)})
+        return bounds.withColumn(unit, elapsed("first_pickup", "last_pickup"))
     if by:
         return df.join(span.select(*by, unit), on=list(by), how="left")
     if isinstance(span, Row):
@@ -121,7 +119,10 @@ def _attach_span(df: DataFrame, span, unit: str, by) -> DataFrame:
 
 
 def _rate(counts: DataFrame, key: str, span, unit: str, by, with_counts: bool = False) -> DataFrame:
-    with_span = _attach_span(counts, span, unit, by)
+    return _divided(_attach_span(counts, span, unit, by), key, unit, by, with_counts)
+
+
+def _divided(with_span: DataFrame, key: str, unit: str, by=(), with_counts: bool = False) -> DataFrame:
     extra = [F.col("n").alias("n_trips"), F.col(unit)] if with_counts else []
     return with_span.select(*by, key, int_div(F.col("n"), F.col(unit)).alias("trips"), *extra)
 
@@ -140,7 +141,7 @@ def hour_rates(hm: DataFrame, span: DataFrame | Row, by=()) -> DataFrame:
 def month_rates(hm: DataFrame, span: DataFrame | Row, by=(), label: str = "name") -> DataFrame:
     counts = hm.groupBy(*by, "month").agg(F.sum("n").alias("n"))
     if label == "name":
-        counts = counts.withColumn("month", F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("month")))
+        counts = counts.withColumn("month", name_of_month("month"))
     return _rate(counts, "month", span, "span_years", by)
 
 
@@ -149,16 +150,21 @@ def hour_speeds(hm: DataFrame, by=()) -> DataFrame:
     return sums.select(*by, "hour", safe_divide(F.col("distance"), F.col("seconds") / 3600.0).alias("avg_speed"))
 
 
-def hour_profile(hm: DataFrame, span: DataFrame | Row, by=()) -> DataFrame:
+def hour_profile(hm: DataFrame, span: DataFrame | Row | None, by=(), with_counts: bool = False) -> DataFrame:
     sums = hm.groupBy(*by, "hour").agg(
-        F.sum("n").alias("n"), F.sum("distance").alias("distance"), F.sum("seconds").alias("seconds")
+        F.sum("n").alias("n"),
+        F.sum("distance").alias("distance"),
+        F.sum("seconds").alias("seconds"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
     )
-    with_span = _attach_span(sums, span, "span_days", by)
-    return with_span.select(
+    extra = [F.col("n").alias("n_trips"), "span_days"] if with_counts else []
+    return _attach_span(sums, span, "span_days", by).select(
         *by,
         "hour",
         int_div(F.col("n"), F.col("span_days")).alias("trips"),
         safe_divide(F.col("distance"), F.col("seconds") / 3600.0).alias("avg_speed"),
+        *extra,
     )
 
 
@@ -179,16 +185,16 @@ def trips_per_borough(
     ``with_counts`` adds the raw count ``n_trips`` and the ``span_days``
     denominator, which makes truncated rates checkable.
     """
-    span = span if span is not None else observation_span(trips)
-    labeled = join_zones(zone_partials(trips, PU_ID), zones, "zone_id", label="borough", lookup=lookup)
-    counts = labeled.groupBy("borough").agg(F.sum("n").alias("n"))
-    return _rate(counts, "borough", span, "span_days", (), with_counts)
+    # The span covers trips of unmatched zones too, so it is taken before the join.
+    partials = _attach_span(zone_partials(trips, PU_ID, with_bounds=span is None), span, "span_days", ())
+    labeled = join_zones(partials, zones, "zone_id", label="borough", lookup=lookup)
+    counts = labeled.groupBy("borough", "span_days").agg(F.sum("n").alias("n"))
+    return _divided(counts, "borough", "span_days", with_counts=with_counts)
 
 
 def trips_per_hour(trips: DataFrame, span: DataFrame | None = None, with_counts: bool = False) -> DataFrame:
     """Report 2: pickups per day by pickup hour (``with_counts`` adds count and denominator)."""
-    span = span if span is not None else observation_span(trips)
-    counts = trips.groupBy(pickup_hour(PICKUP).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    counts = trips.groupBy(pickup_hour(PICKUP).alias("hour")).agg(F.count(F.lit(1)).alias("n"), *_first_and_last())
     return _rate(counts, "hour", span, "span_days", (), with_counts)
 
 
@@ -197,10 +203,9 @@ def trips_per_month(trips: DataFrame, span: DataFrame | None = None, label: str
 
     ``with_counts`` adds the raw count and the ``span_years`` denominator.
     """
-    span = span if span is not None else observation_span(trips)
-    counts = trips.groupBy(month_number(PICKUP).alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    counts = trips.groupBy(month_number(PICKUP).alias("month")).agg(F.count(F.lit(1)).alias("n"), *_first_and_last())
     if label == "name":
-        counts = counts.withColumn("month", F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("month")))
+        counts = counts.withColumn("month", name_of_month("month"))
     return _rate(counts, "month", span, "span_years", (), with_counts)
 
 
@@ -222,25 +227,18 @@ def average_tip_by_borough(trips: DataFrame, zones: DataFrame, lookup: bool = Fa
     return borough_tips(zone_partials(trips, DO_ID, with_tips=True), zones, lookup=lookup)
 
 
-def hourly_profile(trips: DataFrame, span: DataFrame | None = None) -> DataFrame:
-    """Reports 2 and 4 fused: pickups per day and average speed by hour, one aggregation."""
-    span = span if span is not None else observation_span(trips)
+def hourly_profile(trips: DataFrame, span: DataFrame | None = None, with_counts: bool = False) -> DataFrame:
+    """Reports 2 and 4 fused: pickups per day and average speed by hour, one aggregation.
+
+    ``with_counts`` adds the raw count and the ``span_days`` denominator.
+    """
     sums = trips.groupBy(pickup_hour(PICKUP).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(DISTANCE).alias("distance"),
         F.sum(elapsed_seconds(PICKUP, DROPOFF)).alias("seconds"),
+        *_first_and_last(),
     )
-    with_span = _attach_span(sums, span, "span_days", ())
-    return with_span.select(
-        "hour",
-        int_div(F.col("n"), F.col("span_days")).alias("trips"),
-        safe_divide(F.col("distance"), F.col("seconds") / 3600.0).alias("avg_speed"),
-    )
-
-
-def split_hourly_profile(profile: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the fused hourly report back into reports 2 and 4."""
-    return profile.select("hour", "trips"), profile.select("hour", "avg_speed")
+    return hour_profile(sums, span, with_counts=with_counts)
 
 
 # ------------------------------------------------------------ report sets

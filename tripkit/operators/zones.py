@@ -1,7 +1,7 @@
 """Attaching borough labels to trips through the zone lookup.
 
 Two semantics exist. ``join_zones`` joins every lookup row with a matching
-id, so an id listed twice counts a trip under both labels. ``lookup_zones``
+id, so an id listed twice counts a trip under both labels. ``lookup=True``
 first reduces the lookup to one label per id (the least label in code-point
 order), so every matched trip counts once. Unmatched ids drop out in both.
 """
@@ -47,12 +47,6 @@ def join_zones(df: DataFrame, zones: DataFrame, on: str, label: str = "borough",
     return df.join(z, df[on] == z["__zone_id"], "inner").drop("__zone_id")
 
 
-def lookup_zones(df: DataFrame, zones: DataFrame, on: str, label: str = "borough") -> DataFrame:
-    """Map-side lookup: one label per id, the lookup broadcast when provably small."""
-    z = checked_broadcast(one_borough_per_id(zones))
-    return join_zones(df, z.select(ZONE_ID, BOROUGH), on, label, lookup=False)
-
-
 def unmatched_zone_ids(trips: DataFrame, zones: DataFrame, pickup: str, dropoff: str) -> DataFrame:
     """Ids used by trips (per role) that the lookup lacks, with their trip counts."""
     ids = zones.select(F.col(ZONE_ID).alias("__zone_id")).distinct()

@@ -28,7 +28,7 @@ def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_heavy_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup zones holding at least one percent of all pickups, with counts."""
-    hh = approx.heavy_hitters(tables.trips(spark, tables_dir), PU_ID, share=0.01, support=0.008)
+    hh = approx.heavy_hitters(tables.trips(spark, tables_dir), PU_ID, share=0.01)
     return hh.select(F.col(PU_ID).cast("long").alias("location_id"), F.col("est_n").alias("est_trips"))
 
 
