@@ -76,3 +76,35 @@ def test_planted_fares_score_highest(spark, data_root):
     scored = forecast.fare_anomalies(wrong).select("planted", "fare_score").orderBy(F.desc("fare_score")).collect()
     planted = sum(r["planted"] for r in scored)
     assert planted > 5 and sum(r["planted"] for r in scored[:planted]) >= 0.9 * planted
+
+
+def patterned_trips(spark):
+    """Made-up trips: the tip is a fifth of the fare on weekdays and half of it at weekends; long trips take longer."""
+    n = F.col("id")
+    fare = (n % 37 + 5).cast("double")
+    day = F.expr("timestamp_ntz'2020-11-02 08:00:00' + make_interval(0, 0, 0, cast(id % 28 as int))")
+    return spark.range(2000).select(
+        *[F.lit(0.0).alias(c) for c in models.NUMERIC_FEATURES if c not in ("fare_amount", "day_of_week")],
+        fare.alias("fare_amount"),
+        (F.weekday(day) + 1).alias("day_of_week"),
+        F.lit("Calder").alias("pu_borough"),
+        F.when(n % 3 == 0, "Norwick").otherwise("Calder").alias("do_borough"),
+        (fare * F.when(F.weekday(day) >= 5, 0.5).otherwise(0.2)).alias("tip"),
+        (fare * 60 + F.when(n % 3 == 0, 600).otherwise(0)).alias("seconds"),
+        ((F.weekday(day) >= 5) | (n % 3 == 0)).cast("double").alias("tipped"),
+        (n % 5 == 0).alias("test"),
+    )
+
+
+@pytest.mark.parametrize("label", ["tip", "seconds"])
+def test_regression_beats_the_median(spark, label):
+    train, test = (patterned_trips(spark).where(part) for part in ("not test", "test"))
+    model = models.fit_regressor(train, label, models.NUMERIC_FEATURES, trees=10)
+    report = models.regression_report(models.predict(model, test, models.NUMERIC_FEATURES), label, models.median_of(train, label)).first()
+    assert report["test_rows"] == 400 and report["mae"] < 0.5 * report["baseline_mae"]
+
+
+def test_classifier_separates_tipped_trips(spark):
+    train, test = (patterned_trips(spark).where(part) for part in ("not test", "test"))
+    model = models.fit_classifier(train, "tipped", models.NUMERIC_FEATURES, trees=3)
+    assert models.area_under_roc(models.predict(model, test, models.NUMERIC_FEATURES), "tipped") > 0.95
