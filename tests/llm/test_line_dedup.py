@@ -37,3 +37,25 @@ def test_odd_rows(spark):
 def test_a_text_of_many_repeated_lines(spark):
     text = "\n".join(["x", "y", "z"] * 20_000)
     assert cleaned(spark, [(1, text)]) == [(1, "x\ny\nz", 60_000, 59_997)]
+
+
+def test_long_passages_on_one_or_two_lines(spark):
+    sentence = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
+    long, short = sentence("a", 60), sentence("b", 9)
+    halves = f"{sentence('c', 30)}\n{sentence('d', 25)}"
+    rows = [
+        (1, f"{long}  {short}"),
+        (2, f"Own start. {long} {short} Own  end.\nlast"),
+        (3, f"{long} {short}"),
+        (4, halves),
+        (5, f"x\n{halves}\n{short}"),
+        (6, short),
+    ]
+    assert cleaned(spark, rows) == [
+        (1, f"{long}  {short}", 1, 0),
+        (2, "Own start. Own  end.\nlast", 2, 0),
+        (3, "", 1, 1),
+        (4, halves, 2, 0),
+        (5, f"x\n{short}", 4, 2),
+        (6, short, 1, 0),
+    ]

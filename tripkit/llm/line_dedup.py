@@ -1,9 +1,12 @@
-"""Removing passages that other documents had first, by overlapping line windows.
+"""Removing passages that other documents had first, by overlapping windows.
 
-Every run of three consecutive non-blank lines is hashed. A window found more
-than once keeps its first occurrence (smallest document id, then earliest
-position); the lines of all later occurrences go. Overlapping windows merge
-into whole passages, whatever their length.
+A text is cut into its non-blank lines, and lines of ``LONG_WORDS`` words or
+more into sentences. Every run of three such parts is hashed, and so is every
+shorter run that reaches ``LONG_WORDS`` words, so that a long passage is found
+even on a single line. A window found more than once keeps its first occurrence
+(smallest document id, then earliest position); the parts of all later
+occurrences go. Overlapping windows merge into whole passages, whatever their
+length.
 """
 
 from __future__ import annotations
@@ -11,61 +14,124 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONG_WORDS = 50
+# Between the end of a sentence, with closing quotes or brackets, and the blanks before the next.
+SENTENCE_END = r"(?<=[.!?\u2026][\"')\]\u00BB\u2019\u201C\u201D]{0,2})(?=[ \t\u00A0]+[^ \t\u00A0])"
+BLANKS = " \t\u00A0"
+
 
 def _filled_lines(text_column: str) -> Column:
     """The text's lines that hold more than white space."""
     return F.filter(F.split(text_column, "\n"), lambda line: F.trim(line, F.lit(" \t\r\v\f")) != "")
 
 
+def _n_words(text: Column) -> Column:
+    """Number of words, divided by one or more spaces."""
+    return F.size(F.array_remove(F.split(text, " "), ""))
+
+
+def _parts(text_column: str) -> Column:
+    """The text's parts in order: ``line``, the number of the non-blank line, and ``text``.
+
+    The sentences of a long line keep the blanks before them.
+    """
+
+    def cut(line: Column, number: Column) -> Column:
+        # Fewer characters can't hold so many words.
+        long = (F.length(line) >= 2 * LONG_WORDS - 1) & (_n_words(line) >= LONG_WORDS)
+        pieces = F.when(long, F.split(line, SENTENCE_END)).otherwise(F.array(line))
+        return F.transform(pieces, lambda piece: F.struct(number.alias("line"), piece.alias("text")))
+
+    return F.flatten(F.transform(_filled_lines(text_column), cut))
+
+
+def _follows(parts: Column, at: Column) -> Column:
+    """Whether the part at ``at`` continues the line of the part before it."""
+    return (at > 0) & (F.get(parts, at)["line"] == F.get(parts, at - 1)["line"])
+
+
+def _run_length(words: Column, at: Column, step: int, most: int) -> Column:
+    """Parts from ``at`` on, forwards or backwards, until they have ``LONG_WORDS`` words; at most ``most``."""
+    length, total = F.lit(most), F.lit(0)
+    sums = [total := total + F.coalesce(F.get(words, at + step * k), F.lit(0)) for k in range(most - 1)]
+    for k in reversed(range(most - 1)):
+        length = F.when(sums[k] >= LONG_WORDS, k + 1).otherwise(length)
+    return length
+
+
 def _line_windows(docs: DataFrame, lines: int, id_column: str, text_column: str) -> DataFrame:
-    """``(id, at, low, high)``: 96 bits of hash for the window starting at non-blank line ``at``."""
-    parts = docs.select(F.col(id_column).alias("id"), _filled_lines(text_column).alias("filled")).where(F.size("filled") >= lines)
-    rows = parts.select(
-        "id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("filled") - (lines - 1)),
-                lambda i: F.struct(F.xxhash64(F.slice("filled", i, lines)).alias("low"), F.hash(F.slice("filled", i, lines)).alias("high")),
-            )
-        ).alias("at", "window"),
+    """``(id, at, n, low, high)``: 96 bits of hash for the window of ``n`` parts from part ``at`` on."""
+    parts = docs.where(F.length(text_column) > 0).select(F.col(id_column).alias("id"), _parts(text_column).alias("parts"))
+    # The blanks before a sentence don't count.
+    texts = parts.select(
+        "id", F.transform("parts", lambda part, at: F.when(_follows(F.col("parts"), at), F.ltrim(part["text"], F.lit(BLANKS))).otherwise(part["text"])).alias("texts")
     )
-    return rows.select("id", "at", "window.low", "window.high")
+    counted = texts.select("id", "texts", F.transform("texts", _n_words).alias("words"))
+    run = lambda step: F.transform("words", lambda _, at: _run_length(F.col("words"), at, step, lines))
+    runs = counted.select("id", "texts", run(1).alias("ahead"), run(-1).alias("back"))
+    # The shortest window from each part on, and the shortest up to each part unless it is the shortest from its start, too.
+    first = F.filter(F.transform("ahead", lambda n, at: F.struct(at.alias("at"), n.alias("n"))), lambda w: w["at"] + w["n"] <= F.size("texts"))
+    last = F.filter(
+        F.transform("back", lambda n, at: F.struct((at - n + 1).alias("at"), n.alias("n"))), lambda w: (w["at"] >= 0) & (F.get("ahead", w["at"]) != w["n"])
+    )
+    hashed = F.transform(
+        F.concat(first, last),
+        lambda w: F.struct(
+            w["at"].alias("at"),
+            w["n"].alias("n"),
+            F.xxhash64(F.slice("texts", w["at"] + 1, w["n"])).alias("low"),
+            F.hash(F.slice("texts", w["at"] + 1, w["n"])).alias("high"),
+        ),
+    )
+    return runs.select("id", F.inline(hashed))
 
 
 def repeated_lines(docs: DataFrame, lines: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document with later occurrences: ``id`` and ``gone``, the positions of its non-blank lines to remove."""
+    """Per document with later occurrences: ``id`` and ``gone``, the positions of its parts to remove."""
     windows = _line_windows(docs, lines, id_column, text_column)
     first = (
         windows.groupBy("low", "high")
-        .agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first"))
-        .where("n > 1")
+        .agg(F.count("*").alias("n_found"), F.min(F.struct("id", "at")).alias("first"))
+        .where("n_found > 1")
         .select("low", "high", "first")
     )
     later = windows.join(first, ["low", "high"]).where(~F.struct("id", "at").eqNullSafe(F.col("first")))
-    starts = later.groupBy("id").agg(F.collect_set("at").alias("starts"))
-    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (lines - 1))))
-    return starts.select("id", F.array_distinct(covered).alias("gone"))
+    found = later.groupBy("id").agg(F.collect_set(F.struct("at", "n")).alias("found"))
+    covered = F.flatten(F.transform("found", lambda w: F.sequence(w["at"], w["at"] + w["n"] - 1)))
+    return found.select("id", F.array_distinct(covered).alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, lines: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, plus ``n_lines`` and ``n_removed``.
 
-    Lines compare exactly; blank lines don't count, and a text that loses lines
-    loses its blank lines too. Texts with fewer than ``lines`` non-blank lines
-    have no window and stay as they are, as do null and empty texts. Both
-    counts are of non-blank lines. A passage that repeats within one text is
-    cut there too. Exact repeats of a whole row keep their text; rows that
-    share an id but not the text lose the same positions. Existing columns
-    named like the two counts are replaced.
+    Passages of ``lines`` parts or of ``LONG_WORDS`` words count; a part is a
+    line, or a sentence of a long line. Parts compare exactly; blank lines
+    don't count, and a text that loses parts loses its blank lines too. Shorter
+    texts have no window and stay as they are, as do null and empty texts. Both
+    counts are of non-blank lines; a line is removed when nothing of it is
+    left. A passage that repeats within one text is cut there too. Exact
+    repeats of a whole row keep their text; rows that share an id but not the
+    text lose the same positions. Existing columns named like the two counts
+    are replaced.
     """
     gone = repeated_lines(docs, lines, id_column, text_column).toDF("__id", "__gone")
     joined = docs.join(gone, F.col(id_column).eqNullSafe(F.col("__id")), "left").drop("__id")
-    filled = _filled_lines(text_column)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(filled) - 1), "__gone")
-    shorter = F.array_join(F.transform(kept, lambda at: F.get(filled, at)), "\n")
+    # Only texts that lose something are cut into parts again.
+    cut = joined.withColumn("__parts", F.when(F.col("__gone").isNotNull(), _parts(text_column)))
+    cut = cut.withColumn("__kept", F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), "__gone"))
+    parts, kept = F.col("__parts"), F.col("__kept")
+
+    def written(at: Column, k: Column) -> Column:
+        text, line = F.get(parts, at)["text"], F.get(parts, at)["line"]
+        same = (k > 0) & (F.get(parts, F.get(kept, k - 1))["line"] == line)
+        opening = F.when(_follows(parts, at), F.ltrim(text, F.lit(BLANKS))).otherwise(text)
+        return F.when(same, text).otherwise(F.concat(F.when(k > 0, "\n").otherwise(""), opening))
+
+    left = F.size(F.array_distinct(F.transform(kept, lambda at: F.get(parts, at)["line"])))
+    n_lines = F.when(F.col(text_column).isNull(), F.lit(0)).otherwise(F.size(_filled_lines(text_column)))
     return (
-        joined.withColumn("n_lines", F.when(F.col(text_column).isNull(), F.lit(0)).otherwise(F.size(filled)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size("__gone"), F.lit(0)).cast("long"))
-        .withColumn(text_column, F.when(F.col("__gone").isNull(), F.col(text_column)).otherwise(shorter))
-        .drop("__gone")
+        cut.withColumn("n_lines", n_lines.cast("long"))
+        .withColumn("n_removed", F.when(F.col("__gone").isNull(), F.lit(0)).otherwise(F.col("n_lines") - left).cast("long"))
+        .withColumn(text_column, F.when(F.col("__gone").isNull(), F.col(text_column)).otherwise(F.array_join(F.transform(kept, written), "")))
+        .drop("__gone", "__parts", "__kept")
     )
