@@ -33,10 +33,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    """One row of each id. Only rows that share an id are shuffled."""
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    repeated = checked_broadcast(repeated)
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    groups = similarity.near_duplicates(docs, percent=80, size=5)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """One document, the one with the smallest id, of each group of near duplicates.
+
+    Of rows that repeat an id, one stays. Documents without an id come last in their group.
+    """
+    # A document without an id is known by its text meanwhile, by a number above the usual ids.
+    stand_in = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    named = docs.withColumn("unnamed", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", stand_in))
+    groups = similarity.near_duplicates(named, percent=80, size=5)
+    kept = _one_per_id(_without(named, groups.where("doc_id != component_id")))
+    return kept.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

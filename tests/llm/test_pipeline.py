@@ -22,3 +22,12 @@ def test_each_step_takes_what_the_last_one_kept(spark, tmp_path):
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     for _, step in corpus_pipeline.STAGES[:2]:
         assert step(spark, docs.limit(0), str(tmp_path)).columns == columns
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    text = lambda i: " ".join(f"word{i}x{k}" for k in range(80))
+    rows = [(1, text(1)), (1, text(1)), (2, text(1) + " end"), (None, text(1)), (None, text(3)), (None, text(3)), (None, text(3) + " end"), (4, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert len(kept) == 3 and {(1, text(1)), (4, text(4))} < set(kept)
+    assert [i for i, own in kept if own.startswith(text(3))] == [None]
