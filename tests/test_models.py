@@ -68,6 +68,14 @@ def test_forecast_meets_held_out_weeks_and_ignores_a_stray_clock(spark):
         assert all(abs(found[h] - n) <= 0.1 * n for h, n in held_out.items())
 
 
+def test_forecast_follows_a_collapse_of_demand(spark):
+    start = dt.datetime(2020, 1, 6) + dt.timedelta(weeks=20)
+    low = [("A", start + dt.timedelta(hours=h), 1) for h in range(0, 3 * 168, 24)]  # made up: one trip a day
+    stray = [("A", dt.datetime(2028, 1, 1), 1)]
+    found = [r["forecast_hour"] for r in forecast.seasonal_forecast(hourly(spark, 20 * 168, low + stray)).collect()]
+    assert min(found) == low[-1][1] + dt.timedelta(hours=1)
+
+
 def test_planted_fares_score_highest(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/sf0.001/yellow_trips.parquet").where("fare_amount > 0 and trip_distance between 1 and 20 and RatecodeID = 1")
     seconds = (F.unix_seconds(F.col("tpep_dropoff_datetime").cast("timestamp")) - F.unix_seconds(F.col("tpep_pickup_datetime").cast("timestamp")))

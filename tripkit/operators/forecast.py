@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.time import elapsed_seconds
@@ -23,13 +23,18 @@ def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def last_regular_hour(demand: DataFrame, least_share: float = 0.05) -> Column:
-    """The last hour with demand, on a day with at least ``least_share`` of the median day's trips.
+    """The last hour of the last unbroken run of days that has a day with ``least_share`` of the median day's trips.
 
-    A few pickups stamped by a wrong clock form days of their own, far below that.
+    A few pickups stamped by a wrong clock form days of their own, far below
+    that and cut off by days without trips. Days that follow the history
+    without a gap are real demand, however low.
     """
     days = demand.groupBy(F.to_date("hour_start").alias("day")).agg(F.sum("trips").alias("n"), F.max("hour_start").alias("last"))
     usual = days.agg(F.median("n").alias("usual")).scalar()
-    return days.where(F.col("n") >= F.lit(least_share) * usual).agg(F.max("last").alias("last")).scalar()
+    # Within a run, the day and its number rise together.
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    runs = days.select(run.alias("run"), "n", "last").groupBy("run").agg(F.max("n").alias("most"), F.max("last").alias("last"))
+    return runs.where(F.col("most") >= F.lit(least_share) * usual).agg(F.max("last").alias("last")).scalar()
 
 
 def seasonal_forecast(demand: DataFrame, half_life_weeks: float = 8.0, horizon_hours: int = 14 * 24, start: Column | None = None) -> DataFrame:
