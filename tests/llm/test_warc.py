@@ -1,6 +1,7 @@
 import base64
 import hashlib
 
+from tripkit.llm import jobs
 from tripkit.llm.warc import page_records, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, record string, sha1 int"
@@ -58,3 +59,11 @@ def test_a_lost_segment_is_reported(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(frame(spark, []), str(tmp_path / "a"))
     assert page_records(spark, str(tmp_path / "a")).collect() == []
+
+
+def test_common_pages_are_stored_in_segments(spark, tmp_path):
+    html = "<p>" + "page text " * 800 + "</p>"
+    spark.createDataFrame([(1, "http://a.example/", html)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert jobs.archived_pages(spark, str(tmp_path), f"{tmp_path}/archives").count() == 1
+    stored = b"".join(f.read_bytes() for f in (tmp_path / "archives").rglob("*") if f.is_file())
+    assert stored.count(b"WARC-Type: continuation") >= 3

@@ -19,6 +19,8 @@ from tripkit.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# Below the size of many pages, so that their records are cut and put together again.
+PAGE_SEGMENT_BYTES = 2 << 10
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,7 +90,7 @@ def archived_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write all pages to WARC archives and report each page's record as read back."""
     path = out_dir or work_dir(spark, "archives")
     pages = table(spark, tables_dir, "pages")
-    warc.write_archives(pages, path)
+    warc.write_archives(pages, path, segment_bytes=PAGE_SEGMENT_BYTES)
     return warc.page_records(spark, path, pages.schema["page_id"].dataType.simpleString())
 
 
