@@ -2,6 +2,7 @@ import random
 import re
 
 from tripkit.llm.decontamination import benchmark_hits, proximity_matches
+from tripkit.llm.jobs import benchmark_overlap
 
 DOCS, ITEMS = "doc_id long, text string, items int, window string", "item_id long, text string, term string"
 
@@ -61,3 +62,12 @@ def test_reworded_passages_are_near(spark):
     docs = spark.createDataFrame([(1, reworded), (2, "the fox " + "the " * 40), (3, "fox")], "doc_id long, text string")
     items = spark.createDataFrame([(5, passage), (6, None)], "item_id long, text string")
     assert {(r["doc_id"], *r["items"]) for r in proximity_matches(docs, items).collect()} == {(1, 5)}
+
+
+def test_overlap_reports_reworded_passages(spark, tmp_path):
+    passage = [f"term{i}" for i in range(30)]
+    reworded = " ".join("other" if i % 10 == 5 else w for i, w in enumerate(passage))
+    spark.createDataFrame([(1, reworded), (2, " ".join(passage)), (3, "none of it"), (None, reworded)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r["doc_id"]: (r["n_hit"], r["contaminated"], r["n_near_items"]) for r in benchmark_overlap(spark, str(tmp_path)).collect()}
+    assert found == {1: (0, False, 1), 2: (30, True, 1), 3: (0, False, 0), None: (0, False, 1)}

@@ -12,7 +12,7 @@ characters beyond ASCII.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.operators.zones import checked_broadcast
@@ -54,18 +54,18 @@ def positional_index(docs: DataFrame, terms: DataFrame, id_column: str = "doc_id
     return words.join(checked_broadcast(terms), "term").select("term", "id", "at")
 
 
-def _anchors(docs: DataFrame, windows: DataFrame, count: int, text_column: str, absent: bool = True) -> DataFrame:
-    """The ``count`` rarest terms of each window by their frequency in the documents: ``(window, term, offset, rank)``.
+def _anchors(docs: DataFrame, windows: DataFrame, count: int, text_column: str) -> DataFrame:
+    """The ``count`` rarest terms that the documents have of each window: ``(window, whole, rank, term, offset)``.
 
-    A term that no document has rules out an exact match, so it comes first;
-    ``absent=False`` skips such terms.
+    ``whole`` is false if a term of the window is in no document, which rules out an exact match.
     """
     used = windows.select("window", F.posexplode("terms").alias("offset", "term"))
     words = docs.select(F.explode_outer(words_of(F.col(text_column))).alias("term"))
     frequency = words.join(checked_broadcast(used.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("n"))
-    rated = used.join(frequency, "term", "left" if absent else "inner").select("window", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term").alias("t"))
-    rarest = rated.groupBy("window").agg(F.slice(F.array_sort(F.collect_list("t")), 1, count).alias("rarest"))
-    return rarest.select("window", F.posexplode("rarest").alias("rank", "t")).select("window", "rank", "t.term", "t.offset")
+    rated = used.join(frequency, "term", "left").select("window", "n", F.when(F.col("n").isNotNull(), F.struct("n", "offset", "term")).alias("t"))
+    # collect_list leaves out the nulls.
+    rarest = rated.groupBy("window").agg((F.count("n") == F.count("*")).alias("whole"), F.slice(F.array_sort(F.collect_list("t")), 1, count).alias("rarest"))
+    return rarest.select("window", "whole", F.posexplode("rarest").alias("rank", "t")).select("window", "whole", "rank", "t.term", "t.offset")
 
 
 def _shifted(postings: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -80,27 +80,33 @@ def phrase_candidates(postings: DataFrame, anchors: DataFrame) -> DataFrame:
     return met.join(checked_broadcast(needed), "window").where("k = needed").select("id", "window", "start")
 
 
+def _near(shifted: DataFrame, slack: int) -> DataFrame:
+    """``(id, window, start)`` where any two indexed terms of a window are up to ``slack`` words off their distance."""
+    # If two terms imply near starts, so do two neighbours in the order of starts.
+    order = Window.partitionBy("id", "window").orderBy("start", "rank")
+    placed = shifted.select("id", "window", "rank", "start", F.lag("rank").over(order).alias("rank2"), F.lag("start").over(order).alias("other"))
+    near = placed.where((F.col("rank") != F.col("rank2")) & (F.col("start") - F.col("other") <= slack))
+    return near.select("id", "window", F.when(F.col("rank") < F.col("rank2"), F.col("start")).otherwise(F.col("other")).alias("start")).distinct()
+
+
 def proximity_matches(
     docs: DataFrame, benchmark: DataFrame, slack: int = 5, size: int = 10, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Documents that have a window's two rarest terms up to ``slack`` words off their distance: reworded passages.
+    """Documents that have two of a window's three rarest terms up to ``slack`` words off their distance: reworded passages.
 
-    Returns the id, the window's ``items`` and ``start``, the position that
+    With three terms, a window is still found when any one word of it is changed. Returns the id, the window's ``items`` and ``start``, the position that
     the first of the terms implies. Null texts and items match nothing.
     """
     windows = materialize(benchmark_windows(benchmark, size), "windows")
-    anchors = materialize(_anchors(docs, windows, 2, text_column, absent=False), "anchors")
+    anchors = materialize(_anchors(docs, windows, 3, text_column), "anchors")
     shifted = materialize(_shifted(positional_index(docs, anchors.select("term").distinct(), id_column, text_column), anchors), "postings")
-    # Positions fall into cells of ``slack`` words; a near pair lies in one cell or in neighbours.
-    cell = F.floor(F.col("start") / F.lit(slack + 1))
-    first = shifted.where("rank = 0").withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-    second = shifted.where("rank = 1").withColumn("cell", cell).withColumnRenamed("start", "other")
-    near = first.join(second, ["id", "window", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
-    found = near.select("id", "window", "start").distinct().join(checked_broadcast(windows), "window")
+    found = _near(shifted, slack).join(checked_broadcast(windows), "window")
     return found.select(F.col("id").alias(id_column), "items", "start")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, size: int = 10, id_column: str = "doc_id", text_column: str = "text", slack: int | None = None
+) -> DataFrame:
     """Exact occurrences of benchmark windows: one row per document.
 
     Returns the id, ``n_words``, ``n_hit`` (words inside any occurrence) and
@@ -108,10 +114,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_col
     and blank texts have no words; repeated rows get equal rows; documents
     that share an id are searched separately, but should not exist. An empty
     benchmark hits nothing. Other columns are ignored.
+
+    With ``slack``, ``near_items`` lists the items found by
+    ``proximity_matches`` in the same way, from the same index.
     """
     windows = materialize(benchmark_windows(benchmark, size), "windows")
-    anchors = materialize(_anchors(docs, windows, 2, text_column), "anchors")
-    postings = materialize(positional_index(docs, anchors.select("term").distinct(), id_column, text_column), "postings")
+    indexed = materialize(_anchors(docs, windows, 2 if slack is None else 3, text_column), "anchors")
+    anchors = indexed.where("whole and rank < 2")
+    terms = (anchors if slack is None else indexed).select("term").distinct()
+    postings = materialize(positional_index(docs, terms, id_column, text_column), "postings")
     candidates = phrase_candidates(postings, anchors).join(checked_broadcast(windows), "window")
     by_document = materialize(
         candidates.groupBy("id").agg(F.collect_list(F.struct("start", "terms", "items")).alias("candidates")).withColumnRenamed("id", "__id"), "candidates"
@@ -123,9 +134,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10, id_col
     covered = F.flatten(F.transform("found", lambda c: F.sequence(c["start"], c["start"] + F.size(c["terms"]) - 1)))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: F.transform(c["items"], lambda i: i.cast("string"))))))
     none = F.array().cast("array<string>")
-    return found.select(
-        id_column,
-        "n_words",
+    columns = [
+        F.col(id_column),
+        F.col("n_words"),
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(items, none).alias("items"),
-    )
+    ]
+    if slack is None:
+        return found.select(columns)
+    pairs = _near(_shifted(postings, indexed), slack).select("id", "window").distinct().join(checked_broadcast(windows), "window")
+    each = pairs.select("id", F.explode(F.col("items").cast("array<string>")).alias("item")).groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("near_items"))
+    near = checked_broadcast(materialize(each.withColumnRenamed("id", "__near_id"), "near"))
+    joined = found.select(columns).join(near, F.col(id_column).eqNullSafe(F.col("__near_id")), "left")
+    return joined.select(id_column, "n_words", "n_hit", "items", F.coalesce("near_items", none).alias("near_items"))

@@ -59,8 +59,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document stands in benchmark items, and in which."""
-    hits = decontamination.benchmark_hits(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    """How much of each document stands in benchmark items, in which, and which items it has nearly."""
+    hits = decontamination.benchmark_hits(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), slack=5)
     return hits.select(
         "doc_id",
         "n_words",
@@ -68,6 +68,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+        F.sha2(F.array_join("near_items", ","), 256).alias("near_items_sha256"),
     )
 
 
