@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm import bpe, decontamination, licenses, line_dedup, pii, quality, quotes, similarity, token_store, warc
+from tripkit.llm import bpe, decontamination, licenses, line_dedup, manifest, negatives, pieces, pii, quality, quotes, similarity, token_store, warc
 from tripkit.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Below the size of many pages, so that their records are cut and put together again.
 PAGE_SEGMENT_BYTES = 2 << 10
 
@@ -81,6 +82,22 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return tokens.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's pieces and of the text they decode to.
+
+    ``n_in_text`` counts the pieces that stand for bytes of the original text.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        found = pieces.encode(table(spark, tables_dir, "documents"), file.read(), decoded=True)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size(F.filter("spans", lambda span: span["start"] < span["stop"])).cast("long").alias("n_in_text"),
+    )
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store and report each document's place and checksum as read back."""
     path = out_dir or work_dir(spark, "token-store")
@@ -104,3 +121,13 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return similarity.near_duplicates(table(spark, tables_dir, "documents"), percent=85, size=4)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth row (by ``vec_id``) against all rows."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def manifest_verdicts(docs: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and check the texts received as ``received_text`` against it."""
+    return manifest.verify(manifest.build_manifest(docs, received={"text": F.col("received_text")}))
