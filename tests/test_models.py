@@ -116,3 +116,25 @@ def test_classifier_separates_tipped_trips(spark):
     train, test = (patterned_trips(spark).where(part) for part in ("not test", "test"))
     model = models.fit_classifier(train, "tipped", models.NUMERIC_FEATURES, trees=3)
     assert models.area_under_roc(models.predict(model, test, models.NUMERIC_FEATURES), "tipped") > 0.95
+
+
+def test_backtest_knows_nothing_of_the_held_out_weeks(spark):
+    cutoff, hour = dt.datetime(2020, 3, 2), dt.timedelta(hours=1)
+    rows = [("A", cutoff - hour * back, back % 5) for back in range(1, 24 * 40)] + [("B", cutoff - hour * 30, 7)]
+    later = [("A", cutoff + hour * 3, 99), ("New", cutoff, 5), ("A", cutoff + hour * 24 * 14, 5)]
+    score = lambda r: forecast.score_forecast(
+        spark.createDataFrame(r, "borough string, h timestamp, trips long").withColumn("hour_start", F.col("h").cast("timestamp_ntz")), str(cutoff), 2
+    )
+    known, all_rows = ({(r["borough"], r["forecast_hour"]): r for r in score(x).collect()} for x in (rows, rows + later))
+    assert known.keys() == all_rows.keys() == {(b, cutoff + hour * h) for b in "AB" for h in range(2 * 7 * 24)}
+    for key, row in all_rows.items():
+        borough, at = key
+        ahead = (at - cutoff) // dt.timedelta(days=7) + 1
+        past = {(b, h): n for b, h, n in rows}.get((borough, at - ahead * dt.timedelta(days=7)), 0)
+        assert (row["forecast_trips"], row["baseline_trips"]) == (known[key]["forecast_trips"], past)
+        assert row["actual_trips"] == (99 if key == ("A", cutoff + hour * 3) else 0)
+
+
+def test_backtest_beats_the_last_week(spark, data_root):
+    row = learning.forecast_backtest(spark, f"{data_root}/sf0.1").first()
+    assert row["test_rows"] % 672 == 0 and row["rmse"] <= 0.9 * row["baseline_rmse"]

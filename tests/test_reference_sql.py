@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tripkit.plans import analysis, core, graph, runs, saved
+from tripkit.plans import analysis, core, graph, refresh, runs, saved, traffic
 from tripkit.testing import diff_rows
 
 from conftest import duck_for, trip_row, ts, write_tables
@@ -61,6 +61,11 @@ CASES = {
     "zone_service_report": (analysis.zone_service_report, analysis.ZONE_SERVICE_REPORT_SQL),
     "zone_flow_components": (graph.zone_flow_components, graph.ZONE_FLOW_COMPONENTS_SQL),
     "hub_hop_distance": (graph.hub_hop_distance, graph.HUB_HOP_DISTANCE_SQL),
+    "peak_trips_in_progress": (traffic.peak_trips_in_progress, traffic.PEAK_TRIPS_IN_PROGRESS_SQL),
+    "shareable_trips": (traffic.shareable_trips, traffic.SHAREABLE_TRIPS_SQL),
+    "route_delay_by_hour": (traffic.route_delay_by_hour, traffic.ROUTE_DELAY_BY_HOUR_SQL),
+    "trip_store_load": (traffic.trip_store_load, traffic.TRIP_STORE_LOAD_SQL),
+    "incremental_report_refresh": (refresh.incremental_report_refresh, refresh.INCREMENTAL_REPORT_REFRESH_SQL),
 }
 SAVED_CASES = {
     "latest_saved_runs": (saved.latest_saved_runs, saved.LATEST_SAVED_RUNS_SQL),
@@ -113,6 +118,10 @@ def odd_dir(data_root):
         "distinct_trips",
         "quarantine_invalid_trips",
         "top_pickup_zones_by_borough",
+        "peak_trips_in_progress",
+        "shareable_trips",
+        "trip_store_load",
+        "incremental_report_refresh",
     ],
 )
 def test_odd_tables(spark, odd_dir, name):
@@ -160,6 +169,9 @@ def made_up_dir(tmp_path_factory):
         "exploration_reports",
         "yearly_reports",
         "report_variant_reconciliation",
+        "peak_trips_in_progress",
+        "shareable_trips",
+        "route_delay_by_hour",
     ],
 )
 def test_made_up_tables(spark, made_up_dir, name):

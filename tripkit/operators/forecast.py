@@ -62,6 +62,24 @@ def seasonal_forecast(demand: DataFrame, half_life_weeks: float = 8.0, horizon_h
     return future.join(profile, ["borough", "dow", "hod"], "left").select("borough", "forecast_hour", F.coalesce("level", F.lit(0.0)).alias("forecast_trips"))
 
 
+def score_forecast(demand: DataFrame, cutoff: str, weeks: int) -> DataFrame:
+    """Forecast, baseline and actual demand per borough for each hour of the ``weeks`` from ``cutoff`` on.
+
+    Only demand before ``cutoff`` is known to the forecast and to the baseline,
+    which repeats the last known week. Boroughs first seen later are left out.
+    """
+    start = F.lit(cutoff).cast("timestamp_ntz")
+    known = demand.where(F.col("hour_start") < start)
+    hours = seasonal_forecast(known, horizon_hours=weeks * 7 * 24, start=start - F.expr("INTERVAL 1 HOUR"))
+    ahead = F.floor(F.timestamp_diff("HOUR", start, F.col("forecast_hour")) / (7 * 24)) + 1
+    last_week = hours.withColumn("last_week", F.timestamp_add("HOUR", -ahead * 7 * 24, F.col("forecast_hour")))
+    past = known.select("borough", F.col("hour_start").alias("last_week"), F.col("trips").alias("baseline"))
+    actual = demand.select("borough", F.col("hour_start").alias("forecast_hour"), F.col("trips").alias("actual"))
+    joined = last_week.join(past, ["borough", "last_week"], "left").join(actual, ["borough", "forecast_hour"], "left")
+    trips = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(f"{name}_trips")
+    return joined.select("borough", "forecast_hour", "forecast_trips", trips("baseline"), trips("actual"))
+
+
 def _blended(rows: DataFrame, key: str, value: str, prior: int) -> DataFrame:
     """Median of ``value`` per ``key``, drawn towards zero for small groups: ``n / (n + prior)`` of it."""
     sketches = salted_quantile_sketches(rows, key, value, k=200)

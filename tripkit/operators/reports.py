@@ -266,9 +266,26 @@ def build_reports(
     partials = report_partials(trips, by)
     if materialize:
         partials = session.materialize(partials, "report-partials")
+    return reports_from_partials(partials, zones, optimized, by, month_label, stored=materialize)
+
+
+def reports_from_partials(
+    partials: DataFrame,
+    zones: DataFrame,
+    optimized: bool = False,
+    by: list[str] | tuple = (),
+    month_label: str = "name",
+    stored: bool = True,
+) -> dict[str, DataFrame]:
+    """The named reports of one run from partial sums (``report_partials``) of one or several sets of trips.
+
+    Partial sums of several sets may simply be stacked: every report sums them
+    before it divides. ``stored`` says that reading them is cheap.
+    """
+    by = list(by)
     hm, pu, do = split_partials(partials, by)
     span = span_from_bounds(hm, by=by)
-    if materialize and not by:
+    if stored and not by:
         # The partial sums are stored, so the one-row span is read once and
         # every report uses its values instead of re-running a subquery.
         span = span.first()

@@ -95,6 +95,13 @@ def rename_replacing(spark: SparkSession, source: str, target: str) -> None:
         fs.delete(checksum, False)
 
 
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step, unless another run has put a file there meanwhile."""
+    p, fs = _fs(spark, target)
+    if not fs.rename(hadoop_path(spark, source), p) and not fs.exists(p):
+        raise OSError(f"can't move {source} to {target}")
+
+
 def set_modified(spark: SparkSession, path: str, when_ms: int) -> None:
     """Set a file's modification time, by which file streams order their input."""
     p, fs = _fs(spark, path)

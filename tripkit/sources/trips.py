@@ -8,7 +8,6 @@ the fixed schema, and unions the groups.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Iterable
 
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 from tripkit.functions.time import instant_to_wall_clock
 from tripkit.schema import TRIP_SCHEMA, UNUSED_TRIP_COLUMNS
 from tripkit.sources import fs
+from tripkit.sources.footers import stored_schemas
 
 
 def _not_null(column: Column, name: str) -> Column:
@@ -99,30 +99,17 @@ def list_parquet_files(spark: SparkSession, directory: str) -> list[str]:
     return found
 
 
-def read_trips_harmonized(
-    spark: SparkSession,
-    directory: str,
-    schema: T.StructType = TRIP_SCHEMA,
-    footer_threads: int = 16,
-) -> DataFrame:
+def read_trips_harmonized(spark: SparkSession, directory: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Read every ``*.parquet`` child of a folder under the fixed schema.
 
     Stored schemas drift (32-bit vs 64-bit vs double ids, zoned vs zone-less
-    times, reordered and extra columns). The footers are read concurrently,
-    files are grouped by stored schema, each group is scanned once and cast by
-    name, and the groups are unioned. A file lacking a target column fails
-    the job, naming the file.
+    times, reordered and extra columns). One Spark job reads all footers; files
+    are grouped by stored schema, each group is scanned once and cast by name,
+    and the groups are unioned. A file lacking a target column fails the job,
+    naming the file.
     """
-    files = list_parquet_files(spark, directory)
-    with ThreadPoolExecutor(max_workers=min(footer_threads, len(files))) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
-    groups: dict[str, list[str]] = {}
-    for path, stored in zip(files, schemas):
-        for f in schema.fields:
-            if f.name not in stored.fieldNames():
-                raise ValueError(f"trip column {f.name} is missing in {path}")
-        groups.setdefault(stored.json(), []).append(path)
-    frames = [
-        conform_schema(spark.read.parquet(*paths), schema, source=", ".join(paths)) for paths in groups.values()
-    ]
+    frames = []
+    for stored, paths in stored_schemas(spark, list_parquet_files(spark, directory)):
+        same_layout = spark.read.schema(stored).parquet(*paths)
+        frames.append(conform_schema(same_layout, schema, source=paths[0]))
     return union_all(frames)
