@@ -31,3 +31,15 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()]
     assert len(kept) == 3 and {(1, text(1)), (4, text(4))} < set(kept)
     assert [i for i, own in kept if own.startswith(text(3))] == [None]
+
+
+def test_other_columns_survive_every_step(spark, tmp_path):
+    text = lambda i: ". ".join(f"Word{i}x{k} is here" for k in range(80)) + "."
+    extra = ["dropped_id", "unnamed", "n_lines", "n_removed", "row", "judged", "others", "id", "length"]
+    rows = [(i, text(i), "en", "a", 9, *[f"{name}{i}" for name in extra]) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in extra))
+    spark.createDataFrame([(1, "another text")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        kept = step(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert sorted(r[5:] for r in kept.collect()) == [r[5:] for r in rows]

@@ -34,6 +34,8 @@ MEASURES = {
 SPREADS = 6.0
 PRIOR_DOCUMENTS = 200
 SKETCH_SIZE = 400
+# Measuring takes many times the memory of its text.
+SLICE_BYTES = 1 << 20
 
 
 def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -66,7 +68,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", SLICE_BYTES):
                 words, bounds = split_words(texts)
                 rolled = rolling_hashes(hash_strings(words), 3)
                 pairs = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
@@ -143,6 +145,11 @@ def adaptive_limits(measures: DataFrame, salts: int = 32) -> DataFrame:
     return own.join(usual, F.col("lang").eqNullSafe(F.col("language"))).select("lang", "source", *blended)
 
 
+def base_failed() -> Column:
+    """Whether measures break the fixed rules: under 50 words, or more than half of them repeated."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Measures and verdict of every document.
 
@@ -157,7 +164,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     over = [F.when(share > F.col(f"{name}_limit"), F.lit(name)) for name, share in _shares().items()]
     judged = measures.join(checked_broadcast(materialize(limits, "limits")), same, "left")
     return (
-        judged.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        judged.withColumn("base_failed", base_failed())
         .withColumn("reasons", F.array_compact(F.array(*over)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
         .select(*measures.columns, "base_failed", "reasons", "kept")
