@@ -15,6 +15,20 @@ from tripkit.operators.zones import checked_broadcast
 from tripkit.session import materialize
 
 
+KNOWN = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no step reads in one, ``others``, where no name can clash."""
+    others = [F.col(c) for c in docs.columns if c not in KNOWN]
+    return docs.select(*[c for c in KNOWN if c in docs.columns], F.struct(F.lit(0).alias(""), *others).alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as they were before ``_set_aside``."""
+    return docs.select(*[F.col(c) if c in KNOWN else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``."""
     gone = checked_broadcast(materialize(dropped.select(F.col("doc_id").alias("dropped_id")), "dropped"))
@@ -23,14 +37,21 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    return quality.keep_good(docs)
+    return _restored(quality.keep_good(_set_aside(docs)), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without passages that an earlier document has; a document with nothing left goes."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Texts without passages that an earlier document has.
+
+    A document goes if what is left of it breaks the fixed rules for quality,
+    such as a few words between two passages.
+    """
+    whole = _set_aside(docs).withColumn("length", F.length("text"))
+    cleaned = materialize(line_dedup.remove_repeated_lines(whole).withColumn("row", F.monotonically_increasing_id()), "cleaned")
+    measures = quality.measure(cleaned.where(F.length("text") < F.col("length")), id_column="row")
+    scraps = checked_broadcast(materialize(measures.where(quality.base_failed()).select("row"), "scraps"))
+    left = cleaned.join(scraps, "row", "left_anti")
+    return _restored(left.withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
@@ -49,16 +70,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     # A document without an id is known by its text meanwhile, by a number above the usual ids.
     stand_in = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    named = docs.withColumn("unnamed", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", stand_in))
+    named = _set_aside(docs).withColumn("unnamed", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", stand_in))
     groups = similarity.near_duplicates(named, percent=80, size=5)
     kept = _one_per_id(_without(named, groups.where("doc_id != component_id")))
-    return kept.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).select(docs.columns)
+    return _restored(kept.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     hits = decontamination.benchmark_hits(docs, jobs.table(spark, tables_dir, "benchmark"))
-    return _without(docs, hits.where("n_hit > 0"))
+    return _restored(_without(_set_aside(docs), hits.where("n_hit > 0")), docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
