@@ -54,3 +54,18 @@ def test_redaction(spark):
     docs = spark.createDataFrame([(1, "a@b.cc, +1 (415) 555-0100 and 1.2.3.999", "e", 1), (2, None, "e", 1)], SCHEMA)
     assert [r["text"] for r in redact(docs).orderBy("doc_id").collect()] == ["<email>, <phone> and 1.2.3.999", None]
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_secrets_need_variety_and_context(spark):
+    # Made-up keys.
+    texts = [
+        'token = "9f86d081884c7d659a2feaa0c55ad015"',
+        "API_KEY: AbCd-1234_efGh5678ijKL",
+        "commit 9f86d081884c7d659a2feaa0c55ad015 fixes it",
+        "token = Donaudampfschifffahrtsgesellschaft",
+        "secret = 11111111111111111111111a",
+        "9f86d081884c7d659a2feaa0c55ad015",
+    ]
+    docs = spark.createDataFrame([(i, t, "e", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    assert found == {0: ["9f86d081884c7d659a2feaa0c55ad015"], 1: ["AbCd-1234_efGh5678ijKL"], 2: [], 3: [], 4: [], 5: []}

@@ -44,7 +44,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = pii.find_personal_data(table(spark, tables_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     counts = [count(kind.name) for kind in pii.BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(pii.span_text(F.col("base")), 256).alias("base_sha256"), pii.span_text(F.col("spans")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(pii.span_text(F.col("base")), 256).alias("base_sha256"),
+        pii.span_text(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

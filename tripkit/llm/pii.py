@@ -39,6 +39,11 @@ def _digits_between(low: int, high: int):
     return lambda match: F.length(F.regexp_replace(match, "[^0-9]", "")).between(low, high)
 
 
+def _looks_random(match: Column) -> Column:
+    """Letters and digits in a variety that words and plain numbers don't have."""
+    return match.rlike("[0-9]") & match.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(match, ""))) >= 10)
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -88,6 +93,10 @@ MORE_KINDS = (
         "ssn", "-", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3,
         r"\bssn\b|social security|tax id", "order|tracking|part no",
     ),
+    Kind(
+        "secret", "", r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+", _looks_random, 0.3,
+        r"token|secret|passw|bearer|credential|api.?key|private.?key|access.?key", "sha-?1|sha-?256|md5|checksum|commit|digest",
+    ),
 )
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
@@ -130,8 +139,9 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.5, id_column: str
     """Spans of personal data in every whole text: the id and two arrays of kind, start, end and score.
 
     ``base`` holds e-mail addresses, IP addresses, payment cards and phone
-    numbers, whatever their score. ``spans`` adds bank accounts and social
-    security numbers of at least ``least_score``. Both are ordered by kind,
+    numbers, whatever their score. ``spans`` adds bank accounts, social
+    security numbers and secrets, such as access tokens, of at least
+    ``least_score``. Both are ordered by kind,
     then start; places count code points and the end is exclusive. Null and
     empty texts have no spans. Repeated rows are searched alike; other columns
     are ignored.
