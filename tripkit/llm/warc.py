@@ -155,7 +155,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     values = spark.read.option("lineSep", VERSION).text(path).where(F.length("value") > 0)
     parts = values.withColumn("head", F.substring("value", F.lit(1), F.instr("value", "\r\n\r\n")))
-    content = F.col("value").cast("binary")
+    # Only the block goes on, without the head; the head ends with the first half of the blank line.
+    length = F.coalesce(_field("Content-Length").try_cast("int"), F.lit(0))
+    content = F.substring(F.col("value").cast("binary"), F.octet_length("head") + 4, length)
     fields = parts.select(
         _field("WARC-Type").alias("record_type"),
         _field("WARC-Record-ID").alias("record"),
@@ -166,11 +168,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         _field("WARC-Segment-Origin-ID").alias("origin"),
         _field("WARC-Segment-Total-Length").try_cast("long").alias("total"),
         _field("Content-Length").try_cast("long").alias("length"),
-        F.octet_length("head").alias("head_bytes"),
         content.alias("content"),
     )
     names = ["record", "record_type", "url", "refers_to", "payload_digest"]
-    segment = F.struct("number", "head_bytes", "length", "content", "total")
+    segment = F.struct("number", "length", "content", "total")
     single = fields.where("number is null and record_type in ('response', 'revisit')").select(*names, F.array(segment).alias("segments"), F.lit(1).alias("copies"))
     # Segments of repeated rows are equal, so one set serves all copies.
     grouped = fields.where("number is not null").groupBy(F.coalesce("origin", "record").alias("record")).agg(
@@ -185,8 +186,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             payloads, complete = [], []
             for segments, kind, digest in zip(*(batch.column(c) for c in ("segments", "record_type", "payload_digest"))):
                 parts = [s.as_py() for s in segments]
-                # The head ends with the first half of the blank line.
-                blocks = [p["content"][p["head_bytes"] + 3 :][: p["length"] or 0] for p in parts]
+                blocks = [p["content"] for p in parts]
                 right = all(len(b) == p["length"] for b, p in zip(blocks, parts))
                 if parts[0]["number"] is not None:
                     right &= [p["number"] for p in parts] == list(range(1, len(parts) + 1)) and parts[-1]["total"] == sum(map(len, blocks))
