@@ -185,6 +185,8 @@ def build_manifest(
         leaf_digest(own).alias("digest"),
         leaf_digest(own | (received or {})).alias("received"),
     )
+    # Stored, so that sorting doesn't read the documents twice.
+    leaves = materialize(leaves, "leaves")
     by_source = _climb(_placed(leaves, ["id", "digest"]), ["received", "id"], levels)
     tops = by_source[-1].select(F.lit("").alias("tree"), F.col("top").alias("digest"), F.col("tree").alias("from_tree"), F.col("block").alias("from_block"))
     sources = _climb(_placed(tops, ["from_tree"]), ["from_tree", "from_block"], levels)
