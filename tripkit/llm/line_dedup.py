@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,21 @@ class Parts:
     def opens_line(self) -> np.ndarray:
         return np.append(True, self.line_end[:-1])[: len(self.ends)]
 
+    @cached_property
+    def part_starts(self) -> list[int]:
+        """Where each part's first word begins."""
+        return self.starts[self.begins].tolist()
+
+    @cached_property
+    def part_stops(self) -> list[int]:
+        """Where each part's last word ends."""
+        return self.stops[self.ends - 1].tolist()
+
+    @cached_property
+    def part_lines(self) -> list[int]:
+        """A number for each part's line."""
+        return np.cumsum(self.opens_line).tolist()
+
     def windows(self, lines: int) -> tuple[np.ndarray, np.ndarray]:
         """First and last part of every window."""
         count = len(self.ends)
@@ -144,7 +160,7 @@ def _parts(texts: pa.Array) -> Parts:
 
 
 def _windows(docs: DataFrame, lines: int, id_column: str, text_column: str) -> DataFrame:
-    """``(id, at, n, low, high)``: 128 bits of hash for the window of ``n`` parts from part ``at`` on."""
+    """``(id, at, n, low, high)``: 96 bits of hash for the window of ``n`` parts from part ``at`` on."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,12 +168,13 @@ def _windows(docs: DataFrame, lines: int, id_column: str, text_column: str) -> D
                 parts = _parts(texts)
                 first, last = parts.windows(lines)
                 low, high = parts.hashes(first, last)
+                high = (high >> 32).astype(np.int32)
                 text = parts.text[first]
                 at = (first - parts.first[text]).astype(np.int32)
                 yield pa.record_batch({"id": rows.column("id").take(pa.array(text)), "at": at, "n": (last - first + 1).astype(np.int32), "low": low, "high": high})
 
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return chosen.mapInArrow(found, f"id {chosen.schema['id'].dataType.simpleString()}, at int, n int, low long, high long")
+    return chosen.mapInArrow(found, f"id {chosen.schema['id'].dataType.simpleString()}, at int, n int, low long, high int")
 
 
 def repeated_parts(docs: DataFrame, lines: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -170,29 +187,31 @@ def repeated_parts(docs: DataFrame, lines: int = 3, id_column: str = "doc_id", t
     return later.groupBy("id").agg(F.collect_set(F.struct("at", "n")).alias("gone"))
 
 
-def _without(text: str, gone: list[dict]) -> tuple[str, int]:
-    """``text`` without some runs of its parts, and how many of its lines still have some text."""
-    data = text.encode()
-    parts = _parts(pa.array([text], pa.large_string()))
-    changes = np.zeros(len(parts.ends) + 1, np.int64)
-    # Rows that share an id may have fewer parts.
-    np.add.at(changes, [min(run["at"], len(parts.ends)) for run in gone], 1)
-    np.add.at(changes, [min(run["at"] + run["n"], len(parts.ends)) for run in gone], -1)
-    kept = np.flatnonzero(np.cumsum(changes)[:-1] == 0).tolist()
-    stops, line = parts.stops[parts.ends - 1], np.cumsum(parts.opens_line)
+def _without(parts: Parts, data: bytes, text: int, gone: list[dict]) -> tuple[str, int]:
+    """A text without some runs of its parts, and how many of its lines still have some text."""
+    first, count = int(parts.first[text]), int(parts.first[text + 1] - parts.first[text])
+    begin, end = int(parts.bounds[text]), int(parts.bounds[text + 1])
+    changes = [0] * (count + 1)
+    for run in gone:
+        # Rows that share an id may have fewer parts.
+        changes[min(run["at"], count)] += 1
+        changes[min(run["at"] + run["n"], count)] -= 1
+    left = [first + k for k, covered in enumerate(accumulate(changes[:count])) if not covered]
     out, n_lines, last = [], 0, None
-    for k in kept:
-        start = int(stops[k - 1]) if k else 0
-        if parts.opens_line[k]:
-            start = data.rfind(b"\n", start, int(parts.starts[parts.begins[k]])) + 1 or start
-        stop = int(stops[k])
-        if parts.line_end[k]:
-            stop = end if (end := data.find(b"\n", stop)) >= 0 else len(data)
+    for k in left:
+        start = parts.part_stops[k - 1] if k > first else begin
+        stop = parts.part_stops[k]
+        opens = k == first or parts.part_lines[k] != parts.part_lines[k - 1]
+        if opens:
+            # A line begins after the last line break before its first word.
+            start = data.rfind(b"\n", start, parts.part_starts[k]) + 1 or start
+        if k == first + count - 1 or parts.part_lines[k + 1] != parts.part_lines[k]:
+            stop = line_end if (line_end := data.find(b"\n", stop, end)) >= 0 else end
         piece = data[start:stop]
-        if last is None or line[k] != line[last]:
+        if last is None or parts.part_lines[k] != parts.part_lines[last]:
             n_lines += 1
             out.append(b"\n" if out else b"")
-            piece = piece if parts.opens_line[k] else piece.lstrip()
+            piece = piece if opens else piece.lstrip()
         out.append(piece)
         last = k
     return b"".join(out).decode(), n_lines
@@ -200,8 +219,15 @@ def _without(text: str, gone: list[dict]) -> tuple[str, int]:
 
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType())]))
 def _shortened(texts: pa.Array, gone: pa.Array) -> pa.Array:
-    rows = [_without(text, runs) if runs is not None else (None, 0) for text, runs in zip(texts.to_pylist(), gone.to_pylist())]
-    return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["text", "n_lines"])
+    found: list[tuple[str | None, int]] = [(None, 0)] * len(texts)
+    cut = np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False))
+    chosen = pa.record_batch({"text": texts.take(pa.array(cut)), "gone": gone.take(pa.array(cut)), "at": cut})
+    for rows, slice_texts in text_slices(chosen, "text", SLICE_BYTES):
+        parts = _parts(slice_texts)
+        data = parts.data.tobytes()
+        for k, (at, runs) in enumerate(zip(rows.column("at").to_pylist(), rows.column("gone").to_pylist())):
+            found[at] = _without(parts, data, k, runs)
+    return pa.StructArray.from_arrays([pa.array([r[0] for r in found], pa.string()), pa.array([r[1] for r in found], pa.int64())], ["text", "n_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame, lines: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
