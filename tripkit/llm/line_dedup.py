@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -36,12 +36,16 @@ BASES = (0x9E3779B97F4A7C17, 0xC2B2AE3D27D4EB4F)
 BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, count: int) -> np.ndarray:
-    """Powers of ``base`` modulo 2**64."""
-    factors = np.full(count, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+def _powers(base: int, exponents: np.ndarray) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, each from two small tables."""
+
+    def table(factor: int, count: int) -> np.ndarray:
+        factors = np.full(count, factor, np.uint64)
+        factors[0] = 1
+        return np.multiply.accumulate(factors)
+
+    most = int(exponents.max(initial=0))
+    return table(pow(base, 1024, 1 << 64), (most >> 10) + 1)[exponents >> 10] * table(base, 1024)[exponents & 1023]
 
 
 def _ends_with(data: np.ndarray, ends: np.ndarray, text: str) -> np.ndarray:
@@ -144,11 +148,10 @@ class Parts:
         values = BYTE_VALUES[self.data[solid]]
         before = np.append(0, np.cumsum(solid))
         a, b = self.starts[self.begins[first]], self.stops[self.ends[last] - 1]
-        size = 1 << int(places[-1] + 1).bit_length() if len(places) else 1
         found = []
         for base in BASES:
-            sums = np.append(np.uint64(0), np.cumsum(values * _powers(base, size)[places], dtype=np.uint64))
-            back = _powers(pow(base, -1, 1 << 64), size)[places[before[a]]]
+            sums = np.append(np.uint64(0), np.cumsum(values * _powers(base, places), dtype=np.uint64))
+            back = _powers(pow(base, -1, 1 << 64), places[before[a]])
             found.append(scramble((sums[before[b]] - sums[before[a]]) * back).view(np.int64))
         return found
 
