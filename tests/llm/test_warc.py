@@ -67,3 +67,18 @@ def test_common_pages_are_stored_in_segments(spark, tmp_path):
     assert jobs.archived_pages(spark, str(tmp_path), f"{tmp_path}/archives").count() == 1
     stored = b"".join(f.read_bytes() for f in (tmp_path / "archives").rglob("*") if f.is_file())
     assert stored.count(b"WARC-Type: continuation") >= 3
+
+
+def test_scattered_segments_are_grouped(spark, tmp_path):
+    """Segments of one record in other files, and out of order, still make a whole page."""
+    pages = [(i, "u", f"{i} " * 300) for i in range(6)]
+    write_archives(frame(spark, [*pages, pages[0]]).coalesce(1), str(tmp_path / "a"), segment_bytes=200)
+    (file,) = (tmp_path / "a").glob("part-*")
+    records = file.read_bytes().split(b"WARC/1.1\r\n")[1:]
+    (tmp_path / "b").mkdir()
+    for part in range(3):
+        (tmp_path / "b" / f"{part}.warc").write_bytes(b"".join(b"WARC/1.1\r\n" + r for r in records[::-1][part::3]))
+    for folder in "ab":
+        found = read_archives(spark, str(tmp_path / folder)).collect()
+        assert sorted(bytes(r["payload"]).decode() for r in found) == sorted(p[2] for p in [*pages, pages[0]])
+        assert all(r["complete"] for r in found)

@@ -28,6 +28,10 @@ VERSION = "WARC/1.1\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 CHUNK_BYTES = 64 << 10
 SEGMENT_BYTES = 1 << 20
+HEAD_FIELDS = [(name, pa.string()) for name in ("record", "record_type", "url", "refers_to", "payload_digest")]
+SEGMENT_FIELDS = [("number", pa.int32()), ("length", pa.int64()), ("content", pa.binary()), ("total", pa.int64())]
+WHOLE = pa.schema([*HEAD_FIELDS, ("copies", pa.int32()), ("segments", pa.list_(pa.struct(SEGMENT_FIELDS)))])
+LOOSE = pa.schema([*HEAD_FIELDS, ("origin", pa.string()), *SEGMENT_FIELDS])
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -144,6 +148,31 @@ def _field(name: str) -> Column:
     return F.when(found != "", found)
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[list[dict], bool]]]:
+    """Records of a task as runs of segments that follow each other, and whether a run is a whole record.
+
+    Archives hold a record's segments in a row, so only those that are divided
+    among tasks, or out of order, are left for a shuffle to group.
+    """
+    run: list[dict] = []
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            if row["number"] is None:
+                if row["record_type"] in ("response", "revisit"):
+                    found.append(([row], True))
+                continue
+            if run and (row["number"] != len(run) + 1 or row["origin"] != run[0]["record"]):
+                found.append((run, False))
+                run = []
+            run.append(row)
+            if run[0]["number"] != 1 or row["total"] is not None:
+                found.append((run, run[0]["number"] == 1 and row["total"] == sum(r["length"] or 0 for r in run)))
+                run = []
+        yield found
+    yield [(run, False)] if run else []
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of the WARC files in ``path``, put together from their segments.
 
@@ -159,27 +188,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     length = F.coalesce(_field("Content-Length").try_cast("int"), F.lit(0))
     content = F.substring(F.col("value").cast("binary"), F.octet_length("head") + 4, length)
     fields = parts.select(
-        _field("WARC-Type").alias("record_type"),
         _field("WARC-Record-ID").alias("record"),
+        _field("WARC-Type").alias("record_type"),
         _field("WARC-Target-URI").alias("url"),
         _field("WARC-Refers-To").alias("refers_to"),
         F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
-        _field("WARC-Segment-Number").try_cast("int").alias("number"),
         _field("WARC-Segment-Origin-ID").alias("origin"),
-        _field("WARC-Segment-Total-Length").try_cast("long").alias("total"),
+        _field("WARC-Segment-Number").try_cast("int").alias("number"),
         _field("Content-Length").try_cast("long").alias("length"),
         content.alias("content"),
+        _field("WARC-Segment-Total-Length").try_cast("long").alias("total"),
     )
     names = ["record", "record_type", "url", "refers_to", "payload_digest"]
     segment = F.struct("number", "length", "content", "total")
-    single = fields.where("number is null and record_type in ('response', 'revisit')").select(*names, F.array(segment).alias("segments"), F.lit(1).alias("copies"))
-    # Segments of repeated rows are equal, so one set serves all copies.
-    grouped = fields.where("number is not null").groupBy(F.coalesce("origin", "record").alias("record")).agg(
-        *[F.max(F.when(F.col("number") == 1, F.col(name))).alias(name) for name in names[1:]],
-        F.array_sort(F.collect_set(segment)).alias("segments"),
-        F.count_if(F.col("number") == 1).cast("int").alias("copies"),
-    )
-    whole = single.unionByName(grouped.where("record_type is not null"))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _runs(batches):
+            rows = [{**{n: run[0][n] for n in names}, "copies": 1, "segments": run} for run, complete in runs if complete]
+            yield pa.RecordBatch.from_pylist(rows, WHOLE)
+
+    def loose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _runs(batches):
+            yield pa.RecordBatch.from_pylist([row for run, complete in runs if not complete for row in run], LOOSE)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +233,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield pa.record_batch([*kept.columns, pa.array(payloads, pa.binary()), pa.array(complete, pa.bool_())], names=[*kept.schema.names, "payload", "complete"])
 
     schema = ", ".join(f"{name} string" for name in names) + ", copies int, payload binary, complete boolean"
-    found = whole.select(*names, "copies", "segments").mapInArrow(decoded, schema)
+    # Segments of repeated rows are equal, so one set serves all copies.
+    scattered = fields.where("number is not null").mapInArrow(loose, fields.schema)
+    grouped = scattered.groupBy(F.coalesce("origin", "record").alias("record")).agg(
+        *[F.max(F.when(F.col("number") == 1, F.col(name))).alias(name) for name in names[1:]],
+        F.count_if(F.col("number") == 1).cast("int").alias("copies"),
+        F.array_sort(F.collect_set(segment)).alias("segments"),
+    )
+    gathered = grouped.where("record_type is not null").mapInArrow(decoded, schema)
+    found = fields.mapInArrow(lambda batches: decoded(whole(batches)), schema).unionByName(gathered)
     return found.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
