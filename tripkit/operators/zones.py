@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 
 from tripkit.schema import BOROUGH, ZONE_ID
 
-# A zone lookup has a few hundred rows; beyond this bound it is joined with a
-# shuffle instead of being broadcast.
+# A zone lookup has a few hundred short rows; beyond these bounds a table is
+# joined with a shuffle instead of being broadcast.
 MAX_BROADCAST_ZONE_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ZONE_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably has at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ZONE_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unmarked and Spark plans a shuffle join (adaptive execution
-    still splits skewed partitions).
+    Bytes are those of the rows as JSON. The check takes the lengths of at
+    most ``max_rows + 1`` rows. Above a bound the frame is returned unmarked
+    and Spark plans a shuffle join (adaptive execution still splits skewed
+    partitions).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    lengths = df.select(F.octet_length(F.to_json(F.struct("*"))).cast("long").alias("bytes")).limit(max_rows + 1)
+    rows, size = lengths.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def one_borough_per_id(zones: DataFrame) -> DataFrame:
