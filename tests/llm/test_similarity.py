@@ -1,6 +1,7 @@
 import random
 import re
 
+from tripkit.llm import similarity
 from tripkit.llm.components import connected_components
 from tripkit.llm.similarity import near_duplicates
 
@@ -57,3 +58,30 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 5), (3, 2), (2, 3), (None, 7)], "x long, y long")
     found = {tuple(r) for r in connected_components(links).collect()}
     assert found == {(i, 10) for i in range(11, 61)} | {(3, 2)}
+
+
+def test_settled_clusters_are_not_searched(spark):
+    """Of two clusters, only the one with a document outside its largest component is searched again."""
+    edges = lambda pairs: spark.createDataFrame(pairs, "node long, component long")
+    clusters = edges([(i, 0) for i in range(1, 1500)] + [(i, 2000) for i in range(2001, 3500)])
+    found = similarity._unsettled(clusters, edges([(i, 0) for i in range(1, 1500)])).where("cluster = 0")
+    assert found.isEmpty()
+    known = edges([(i, 0) for i in range(1, 1500)] + [(i, 2000) for i in range(2001, 3499)])
+    rows = similarity._unsettled(clusters, known).collect()
+    assert len(rows) == 1500 and {r["cluster"] for r in rows} == {2000}
+    # Each settled document meets one block, that of the single other document.
+    assert {(r["block"] > 0, r["partners"]) for r in rows if r["id"] != 3499} == {(True, 1)}
+    assert [(r["block"], r["partners"]) for r in rows if r["id"] == 3499] == [(0, 4)]
+
+
+def test_blocks_of_large_clusters_find_all_links(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 3)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(40):
+        copy = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 4])):
+            copy[rng.randrange(60)] = f"x{rng.randrange(9)}"
+        rows.append((i, " ".join(copy), None, None))
+    assert result(spark, rows, percent=85, size=4) == expected(rows, 85, 4)

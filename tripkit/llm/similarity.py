@@ -182,20 +182,40 @@ def _block_links(sets: list[np.ndarray], blocks: np.ndarray, components: list, p
                     yield x, y
 
 
+def _unsettled(clusters: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of clusters that are not yet one component, dealt into blocks by a hash.
+
+    Returns ``(id, cluster, component, block, partners)``; a document must meet
+    the blocks below ``partners``. Those of a cluster's largest component are
+    dealt into the last blocks and don't meet each other.
+    """
+    members = clusters.select(F.col("node").alias("id"), "component").unionAll(clusters.select("component", "component")).distinct().toDF("id", "cluster")
+    known = members.join(components.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counted = known.groupBy("cluster", "component").agg(F.count("*").alias("k"))
+    largest = counted.groupBy("cluster").agg(F.max(F.struct("k", "component")).alias("top"), F.sum("k").alias("members"), F.count("*").alias("parts"))
+    blocks = lambda n: F.ceil(n / BLOCK_DOCUMENTS).cast("int")
+    open_clusters = largest.where("parts > 1 and members > 2").select(
+        "cluster", F.col("top.component").alias("top"), blocks(F.col("members") - F.col("top.k")).alias("others"), blocks(F.col("top.k")).alias("bulk")
+    )
+    placed = known.join(open_clusters, "cluster").withColumn("settled", F.col("component") == F.col("top"))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    return placed.select(
+        "id",
+        "cluster",
+        "component",
+        F.when(F.col("settled"), F.col("others") + dealt("bulk")).otherwise(dealt("others")).alias("block"),
+        F.when(F.col("settled"), F.col("others")).otherwise(F.col("others") + F.col("bulk")).alias("partners"),
+    )
+
+
 def _links_within(texts: DataFrame, clusters: DataFrame, components: DataFrame, percent: int, size: int) -> DataFrame:
     """All links ``(a, b)`` between documents of one cluster that are not yet in one component.
 
-    A cluster's documents are dealt into blocks by a hash; every two blocks
-    meet in one group of rows.
+    Every two blocks that must meet do so in one group of rows.
     """
-    members = clusters.select(F.col("node").alias("id"), "component").unionAll(clusters.select("component", "component")).distinct().toDF("id", "cluster")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("members")).where("members > 2")
-    blocks = F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int")
-    placed = members.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    placed = placed.join(components.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = materialize(placed.select("id", "cluster", "component", "block", "blocks"), "clusters")
+    placed = materialize(_unsettled(clusters, components), "clusters")
     known = _sets(texts, placed.select("id"), size).join(placed, "id")
-    met = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = known.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     keys = ["cluster", "low", "high"]
 
