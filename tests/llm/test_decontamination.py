@@ -71,3 +71,36 @@ def test_overlap_reports_reworded_passages(spark, tmp_path):
     spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r["doc_id"]: (r["n_hit"], r["contaminated"], r["n_near_items"]) for r in benchmark_overlap(spark, str(tmp_path)).collect()}
     assert found == {1: (0, False, 1), 2: (30, True, 1), 3: (0, False, 0), None: (0, False, 1)}
+
+
+def in_order(a, b):
+    best = [0] * (len(b) + 1)
+    for x in a:
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(best[j] + 1 if x == y else max(best[j + 1], row[j]))
+        best = row
+    return best[-1]
+
+
+def test_ordinary_text_is_not_near(spark):
+    """Texts of common words share rare terms with the passages, but not their order."""
+    rng = random.Random(6)
+    common = "the of and to in a is that for it as was with be by on not he his but".split()
+    rare = [f"name{i}" for i in range(30)]
+    text = lambda n: [rng.choice(rare) if rng.random() < 0.15 else rng.choice(common) for _ in range(n)]
+    items = [(i, text(30)) for i in range(8)]
+    docs = [(i, text(300)) for i in range(40)]
+    for i, (_, passage) in enumerate(items):
+        docs.append((100 + i, text(50) + ["changed" if k % 10 == 4 else w for k, w in enumerate(passage)] + text(50)))
+    d = spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string")
+    b = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    found = {(r["doc_id"], i) for r in proximity_matches(d, b).collect() for i in r["items"]}
+    texts, passages = dict(docs), dict(items)
+    for doc, item in found:
+        own, passage = texts[doc], passages[item]
+        assert any(in_order(passage[i : i + 10], own[at : at + 20]) >= 8 for i in range(21) for at in range(len(own)))
+    assert {(100 + i, i) for i in range(8)} <= found
+    assert {r["doc_id"]: set(r["near_items"]) for r in benchmark_hits(d, b, slack=5).collect()} == {
+        doc: {str(i) for other, i in found if other == doc} for doc, _ in docs
+    }

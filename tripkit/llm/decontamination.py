@@ -89,23 +89,74 @@ def _near(shifted: DataFrame, slack: int) -> DataFrame:
     return near.select("id", "window", F.when(F.col("rank") < F.col("rank2"), F.col("start")).otherwise(F.col("other")).alias("start")).distinct()
 
 
+def _in_order(terms: Column, region: Column) -> Column:
+    """How many of ``terms`` stand in ``region`` in the same order: their longest common subsequence.
+
+    Works on one bit for each word of the region, which must have at most 62.
+    """
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i)
+    everything = bit(F.size(region)) - 1
+
+    def step(free: Column, term: Column) -> Column:
+        places = F.aggregate(F.transform(region, lambda word, i: F.when(word == term, bit(i)).otherwise(F.lit(0).cast("long"))), F.lit(0).cast("long"), lambda a, b: a + b)
+        met = free.bitwiseAND(places)
+        return (free + met).bitwiseOR(free - met).bitwiseAND(everything)
+
+    return F.size(region) - F.bit_count(F.aggregate(terms, everything, step))
+
+
+def _reworded(words: Column, candidate: Column, slack: int, percent: int) -> Column:
+    """Whether at least ``percent`` of the candidate's terms stand around its start, in order."""
+    first = F.greatest(candidate["start"] - slack, F.lit(0))
+    region = F.slice(words, first + 1, F.size(candidate["terms"]) + 2 * slack)
+    return _in_order(candidate["terms"], region) * 100 >= F.size(candidate["terms"]) * percent
+
+
+def _with_candidates(docs: DataFrame, candidates: DataFrame, windows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``(id, words, exact, near)``: every document with its candidates ``(id, window, start, loose)`` of both kinds."""
+    candidate = F.struct("start", "terms", "items")
+    grouped = candidates.join(checked_broadcast(windows), "window").groupBy("id")
+    lists = grouped.agg(F.collect_list(F.when(~F.col("loose"), candidate)).alias("exact"), F.collect_list(F.when(F.col("loose"), candidate)).alias("near"))
+    by_document = checked_broadcast(materialize(lists.withColumnRenamed("id", "__id"), "candidates"))
+    words = docs.select(F.col(id_column), words_of(F.col(text_column)).alias("words"))
+    return words.join(by_document, F.col(id_column).eqNullSafe(F.col("__id")), "left").drop("__id")
+
+
+def _checked_size(size: int, slack: int) -> None:
+    if size + 2 * slack > 62:
+        raise ValueError("size + 2 * slack must be at most 62")
+
+
 def proximity_matches(
-    docs: DataFrame, benchmark: DataFrame, slack: int = 5, size: int = 10, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, benchmark: DataFrame, slack: int = 5, size: int = 10, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Documents that have two of a window's three rarest terms up to ``slack`` words off their distance: reworded passages.
-
-    With three terms, a window is still found when any one word of it is changed. Returns the id, the window's ``items`` and ``start``, the position that
-    the first of the terms implies. Null texts and items match nothing.
+    """Documents that have most words of a benchmark window in order: reworded passages.
+
+    A place is a candidate if two of a window's three rarest terms stand there
+    up to ``slack`` words off their distance, so that any one word may be
+    changed. It counts if at least ``percent`` of the window's words stand
+    around it in order. Returns the id, the window's ``items`` and ``start``,
+    the position that the first of the terms implies. Null texts and items
+    match nothing.
     """
+    _checked_size(size, slack)
     windows = materialize(benchmark_windows(benchmark, size), "windows")
     anchors = materialize(_anchors(docs, windows, 3, text_column), "anchors")
     shifted = materialize(_shifted(positional_index(docs, anchors.select("term").distinct(), id_column, text_column), anchors), "postings")
-    found = _near(shifted, slack).join(checked_broadcast(windows), "window")
-    return found.select(F.col("id").alias(id_column), "items", "start")
+    near = _near(shifted, slack).withColumn("loose", F.lit(True))
+    found = _with_candidates(docs, near, windows, id_column, text_column)
+    kept = found.select(id_column, F.explode(F.filter("near", lambda c: _reworded(F.col("words"), c, slack, percent))).alias("c"))
+    return kept.select(id_column, "c.items", "c.start")
 
 
 def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, size: int = 10, id_column: str = "doc_id", text_column: str = "text", slack: int | None = None
+    docs: DataFrame,
+    benchmark: DataFrame,
+    size: int = 10,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    slack: int | None = None,
+    percent: int = 80,
 ) -> DataFrame:
     """Exact occurrences of benchmark windows: one row per document.
 
@@ -118,32 +169,23 @@ def benchmark_hits(
     With ``slack``, ``near_items`` lists the items found by
     ``proximity_matches`` in the same way, from the same index.
     """
+    if slack is not None:
+        _checked_size(size, slack)
     windows = materialize(benchmark_windows(benchmark, size), "windows")
     indexed = materialize(_anchors(docs, windows, 2 if slack is None else 3, text_column), "anchors")
     anchors = indexed.where("whole and rank < 2")
     terms = (anchors if slack is None else indexed).select("term").distinct()
     postings = materialize(positional_index(docs, terms, id_column, text_column), "postings")
-    candidates = phrase_candidates(postings, anchors).join(checked_broadcast(windows), "window")
-    by_document = materialize(
-        candidates.groupBy("id").agg(F.collect_list(F.struct("start", "terms", "items")).alias("candidates")).withColumnRenamed("id", "__id"), "candidates"
+    candidates = phrase_candidates(postings, anchors).withColumn("loose", F.lit(False))
+    if slack is not None:
+        candidates = candidates.unionByName(_near(_shifted(postings, indexed), slack).withColumn("loose", F.lit(True)))
+    joined = _with_candidates(docs, candidates, windows, id_column, text_column)
+    exact = F.filter("exact", lambda c: F.slice("words", c["start"] + 1, F.size(c["terms"])) == c["terms"])
+    names = lambda found: F.coalesce(
+        F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda c: F.transform(c["items"], lambda i: i.cast("string")))))), F.array().cast("array<string>")
     )
-    words = docs.select(F.col(id_column), words_of(F.col(text_column)).alias("words"))
-    joined = words.join(checked_broadcast(by_document), F.col(id_column).eqNullSafe(F.col("__id")), "left")
-    exact = F.filter("candidates", lambda c: F.slice("words", c["start"] + 1, F.size(c["terms"])) == c["terms"])
-    found = joined.select(id_column, _count(F.col("words")).alias("n_words"), exact.alias("found"))
+    near = [] if slack is None else [names(F.filter("near", lambda c: _reworded(F.col("words"), c, slack, percent))).alias("near_items")]
+    found = joined.select(id_column, _count(F.col("words")).alias("n_words"), exact.alias("found"), *near)
     covered = F.flatten(F.transform("found", lambda c: F.sequence(c["start"], c["start"] + F.size(c["terms"]) - 1)))
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: F.transform(c["items"], lambda i: i.cast("string"))))))
-    none = F.array().cast("array<string>")
-    columns = [
-        F.col(id_column),
-        F.col("n_words"),
-        F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(items, none).alias("items"),
-    ]
-    if slack is None:
-        return found.select(columns)
-    pairs = _near(_shifted(postings, indexed), slack).select("id", "window").distinct().join(checked_broadcast(windows), "window")
-    each = pairs.select("id", F.explode(F.col("items").cast("array<string>")).alias("item")).groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("near_items"))
-    near = checked_broadcast(materialize(each.withColumnRenamed("id", "__near_id"), "near"))
-    joined = found.select(columns).join(near, F.col(id_column).eqNullSafe(F.col("__near_id")), "left")
-    return joined.select(id_column, "n_words", "n_hit", "items", F.coalesce("near_items", none).alias("near_items"))
+    n_hit = F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit")
+    return found.select(id_column, "n_words", n_hit, names(F.col("found")).alias("items"), *(["near_items"] if near else []))
