@@ -4,7 +4,7 @@ Each template is reduced to a few fingerprints by winnowing: of every few
 neighbouring word triples, the one with the smallest hash. An inverted index
 over all templates maps a fingerprint to its templates and places. A document
 that holds a fingerprint is aligned with the template around that place, in a
-narrow band that allows for changed, missing and added words.
+band that allows for changed, missing and added words and grows with the template.
 """
 
 from __future__ import annotations
@@ -19,39 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.llm.license_texts import TEMPLATES
 from tripkit.llm.words import hash_strings, rolling_hashes, split_words, text_slices
 
-# Public licence notices, by their usual short names.
-TEMPLATES = {
-    "MIT-notice": "Released under the MIT License.",
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
-        "notice and this permission notice shall be included in all copies or substantial portions of the Software."
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
-    ),
-    "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
-    "GPL-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer."
-    ),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-notice": "Licensed under CC BY-NC 4.0.",
-    "all-rights-reserved": "All rights reserved.",
-}
 EDGES = ".,;:!?()[]{}<>\"'*"
 GRAM = 3
 WINDOW = 4
@@ -65,6 +35,11 @@ class Template:
     name: str
     words: np.ndarray
 
+    @property
+    def band(self) -> int:
+        """Longer texts drift further: comment marks and line numbers add up to two words a line."""
+        return max(BAND, len(self.words) // 5)
+
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, bounds = split_words(texts, lower=True)
@@ -124,19 +99,21 @@ def find_licenses(
         marks = np.array(sorted(index), np.uint64)
 
         def notices(words: np.ndarray, grams: np.ndarray, places: np.ndarray) -> list[tuple[str, float, int, int]]:
-            tried: set[tuple[int, int]] = set()
+            tried: dict[int, list[int]] = defaultdict(list)
             found = []
             for at in places.tolist():
                 for number, place in index[int(grams[at])]:
-                    shift = at - place
+                    shift, template = at - place, known[number]
                     # Nearby shifts lie in the same band.
-                    if any((number, near) in tried for near in range(shift - BAND // 2, shift + BAND // 2 + 1)):
+                    if any(abs(shift - near) <= template.band // 2 for near in tried[number]):
+                        continue
+                    tried[number].append(shift)
+                    low = max(0, shift - template.band)
+                    part = words[low : max(0, shift + len(template.words) + template.band)]
+                    # No alignment matches more words than the part has at all.
+                    if np.isin(template.words, part).mean() < least_coverage:
                         continue
-                    tried.add((number, shift))
-                    template = known[number]
-                    low = max(0, shift - BAND)
-                    part = words[low : shift + len(template.words) + BAND]
-                    matched, first, last = align(template.words, part, shift - low)
+                    matched, first, last = align(template.words, part, shift - low, template.band)
                     coverage = matched / len(template.words)
                     if coverage >= least_coverage:
                         found.append((-matched, -coverage, template.name, low + first, low + last + 1))
