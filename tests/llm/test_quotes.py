@@ -1,3 +1,5 @@
+import random
+
 from tripkit.llm.quotes import link_quotes
 
 SCHEMA = "message_id long, sent int, text string, topic string, id string, level int"
@@ -45,3 +47,39 @@ def test_repeated_and_null_ids(spark):
 def test_a_long_thread(spark):
     mail = [(i, i, f"answer {i}" + (f"\n> answer {i - 1}" if i else ""), "a") for i in range(70)]
     assert [r[:4] for r in rows(spark, mail)] == [(i, 0, i - 1 if i else None, i) for i in range(70)]
+
+
+def slow_links(mail):
+    """Whom each message answers, by looking through all older messages for every quoted passage."""
+    parsed = {}
+    for key, _, text in mail:
+        levels = [(len(line) - len(line.lstrip(">")), line.lstrip("> ")) for line in text.split("\n")]
+        parsed[key] = [(level, line) for level, line in levels if line]
+    below = lambda key, level: next((line for l, line in parsed[key] if l == level + 1), None)
+    answers = {}
+    for key, sent, _ in mail:
+        found = []
+        for level, line in parsed[key]:
+            writers = [(s, k) for k, s, _ in mail if level and (s, k) < (sent, key) and (0, line) in parsed[k]]
+            same = [w for w in writers if below(w[1], 0) == below(key, level)]
+            if writers:
+                found.append((-level, min(same or writers)))
+        answers[key] = max(found)[1][1] if found else None
+    return answers
+
+
+def test_links_equal_a_slow_search(spark):
+    """Made-up mail of few different texts, so that many messages read alike."""
+    rng = random.Random(2)
+    mail = []
+    for i in range(120):
+        text = [f"text {rng.randrange(25)}"]
+        if mail and rng.random() < 0.8:
+            quoted = rng.choice(mail)[2].split("\n")
+            # A blank line keeps neighbouring quotes apart.
+            text = [line and (">" if line[0] == ">" else "> ") + line for line in quoted if line.count(">") < 3] + [""] + text
+        mail.append((i, i // 2, "\n".join(text)))
+    frame = spark.createDataFrame(mail, "message_id long, sent int, text string")
+    found = {r["message_id"]: r["reply_to"] for r in link_quotes(frame).collect()}
+    assert found == slow_links(mail)
+    assert sum(v is not None for v in found.values()) > 80

@@ -35,8 +35,8 @@ def tokenizer_definition(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def reply_conversations(messages: DataFrame) -> DataFrame:
-    """Conversations without quotes from messages (``message_id``, ``sent``, ``topic``, ``text``)."""
-    return quotes.link_quotes(messages, topic_column="topic")
+    """Conversations without quotes from messages (``message_id``, ``sent``, ``text``)."""
+    return quotes.link_quotes(messages)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

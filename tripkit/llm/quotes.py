@@ -73,7 +73,9 @@ def link_quotes(
     order, so every message follows the one it answers.
 
     A message answers the latest message among those whose own passages it
-    quotes on the outermost level found. Only older messages count. With
+    quotes on the outermost level found. Only older messages count. Of several
+    that wrote the same passage, the first of those that quoted the same text
+    below it is meant, else the first of all. With
     ``topic_column``, both must have the same topic; null is a topic. Rows
     with a null id are left out, and of rows that repeat an id the one sent
     first counts. Null and empty texts, and texts of quotes alone, have an
@@ -82,11 +84,17 @@ def link_quotes(
     topic = F.col(topic_column).cast("string") if topic_column else F.lit("")
     distinct = materialize(_distinct_messages(messages, id_column, order_column, text_column, F.coalesce(topic, F.lit("\x00"))), "messages")
     heads = distinct.select("id", "topic", F.struct(F.coalesce("sent", F.lit(None)).alias("sent"), "id").alias("when"))
-    parts = materialize(passages(distinct, "id").join(heads, "id"), "passages")
-    # One row per text and topic, so that a passage posted by thousands is joined once.
-    written = parts.where("level = 0").groupBy("topic", "digest").agg(F.min("when").alias("origin"))
-    quoted = parts.where("level > 0").join(written, ["topic", "digest"], "left")
-    linked = quoted.withColumn("origin", F.when(F.col("origin") < F.col("when"), F.col("origin")))
+    # What a message quotes tells it apart from others with the same text.
+    below = F.min(F.struct("passage", "digest")).over(Window.partitionBy("id").orderBy("level").rangeBetween(1, 1))
+    parts = materialize(passages(distinct, "id").withColumn("below", F.coalesce(below["digest"], F.lit(""))).join(heads, "id"), "passages")
+    # One row per text, so that a passage posted by thousands is joined once. Stored,
+    # so that Spark can split the joins where thousands quote one passage.
+    alike = materialize(parts.where("level = 0").groupBy("topic", "digest", "below").agg(F.min("when").alias("near")), "written")
+    written = materialize(alike.groupBy("topic", "digest").agg(F.min("near").alias("first")), "written")
+    quoted = parts.where("level > 0").select("id", "level", "when", "topic", "digest", "below")
+    placed = quoted.join(alike, ["topic", "digest", "below"], "left").join(written, ["topic", "digest"], "left")
+    older = lambda name: F.when(F.col(name) < F.col("when"), F.col(name))
+    linked = placed.withColumn("origin", F.coalesce(older("near"), older("first")))
     best = F.max(F.when(F.col("origin").isNotNull(), F.struct((-F.col("level")).alias("outer"), "origin")))
     replies = materialize(
         linked.groupBy("id").agg(F.count("*").alias("n_quoted"), F.count("origin").alias("n_linked"), best["origin"]["id"].alias("parent")), "replies"
