@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tripkit.plans import analysis, core, graph, refresh, runs, saved, traffic
+from tripkit.plans import analysis, completeness, core, graph, refresh, runs, saved, traffic
 from tripkit.testing import diff_rows
 
 from conftest import duck_for, trip_row, ts, write_tables
@@ -64,6 +64,8 @@ CASES = {
     "peak_trips_in_progress": (traffic.peak_trips_in_progress, traffic.PEAK_TRIPS_IN_PROGRESS_SQL),
     "shareable_trips": (traffic.shareable_trips, traffic.SHAREABLE_TRIPS_SQL),
     "route_delay_by_hour": (traffic.route_delay_by_hour, traffic.ROUTE_DELAY_BY_HOUR_SQL),
+    "delivery_gap_audit": (completeness.delivery_gap_audit, completeness.DELIVERY_GAP_AUDIT_SQL),
+    "missing_fee_recovery": (completeness.missing_fee_recovery, completeness.MISSING_FEE_RECOVERY_SQL),
     "trip_store_load": (traffic.trip_store_load, traffic.TRIP_STORE_LOAD_SQL),
     "incremental_report_refresh": (refresh.incremental_report_refresh, refresh.INCREMENTAL_REPORT_REFRESH_SQL),
 }
@@ -120,6 +122,8 @@ def odd_dir(data_root):
         "top_pickup_zones_by_borough",
         "peak_trips_in_progress",
         "shareable_trips",
+        "delivery_gap_audit",
+        "missing_fee_recovery",
         "trip_store_load",
         "incremental_report_refresh",
     ],

@@ -119,12 +119,15 @@ def fare_anomalies(trips: DataFrame, threshold: float = 8.0, prior: int = 50) ->
         return trips.select("*", F.lit(None).cast("double").alias("expected_fare"), F.lit(None).cast("double").alias("fare_score"), F.lit(None).cast("boolean").alias("is_anomaly"))
     model = LinearRegression(labelCol=FARE, predictionCol="expected_fare", loss="huber", maxIter=50).fit(usable.select("features", F.col(FARE).cast("double")))
     scored = model.transform(rows)
-    for key in ("pickup_zone", "dropoff_zone", "hour"):
-        missed = scored.where(F.col(FARE) > 0).select(key, (F.col(FARE) - F.col("expected_fare")).alias("missed"))
-        scored = scored.join(_blended(missed, key, "missed", prior), key, "left")
-        scored = scored.withColumn("expected_fare", F.col("expected_fare") + F.coalesce(f"{key}_effect", F.lit(0.0)))
-    error = F.abs(F.col(FARE) - F.col("expected_fare"))
+    keys = ("pickup_zone", "dropoff_zone", "hour")
+    # The effects and the usual error need few columns; these are stored, so that trips aren't read for each of them.
+    fares = materialize(scored.where(F.col(FARE) > 0).select(*keys, F.col(FARE).alias("fare"), "expected_fare"), "expected-fares")
+    for key in keys:
+        effect = _blended(fares.select(key, (F.col("fare") - F.col("expected_fare")).alias("missed")), key, "missed", prior)
+        corrected = F.col("expected_fare") + F.coalesce(f"{key}_effect", F.lit(0.0))
+        fares, scored = (rows.join(effect, key, "left").withColumn("expected_fare", corrected) for rows in (fares, scored))
     level = F.greatest(F.col("expected_fare"), F.lit(1.0))
-    usual = scored.where(F.col(FARE) > 0).agg(F.percentile_approx(error / level, F.lit(0.5), F.lit(1000)).alias("usual")).first()["usual"]
+    usual = fares.select(F.percentile_approx(F.abs(F.col("fare") - F.col("expected_fare")) / level, F.lit(0.5), F.lit(1000))).first()[0]
+    error = F.abs(F.col(FARE) - F.col("expected_fare"))
     result = scored.withColumn("fare_score", error / F.greatest(level * (1.4826 * usual), F.lit(1.0)))
     return result.select(*[result[c] for c in trips.columns], "expected_fare", "fare_score", (F.col("fare_score") > threshold).alias("is_anomaly"))

@@ -3,9 +3,9 @@
 None of these change a report; they measure or route rows. Zone membership
 is tested against the distinct lookup ids, a table of a few hundred rows
 that is broadcast only after its size is checked, so trips are never
-shuffled for it. Repeats are found by grouping on every column, which
+shuffled for it. Repeats are counted by a digest of each row, which
 collapses copies in each task before the exchange (a row repeated a
-million times costs one shuffled row per task).
+million times costs one shuffled digest per task).
 """
 
 from __future__ import annotations
@@ -127,8 +127,15 @@ def quality_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(trips: DataFrame) -> DataFrame:
-    """Total rows, distinct rows, surplus copies and the largest group of identical rows."""
-    groups = trips.groupBy(*trips.columns).agg(_n().alias("copies"))
+    """Total rows, distinct rows, surplus copies and the largest group of identical rows.
+
+    Only counts are needed, so rows are told apart by 128 bits of hashes
+    instead of all their columns. Hashes pass over nulls, so the places of
+    nulls are hashed as well.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in trips.columns])
+    digest = [F.xxhash64(F.lit(seed), nulls, *trips.columns).alias(f"digest_{seed}") for seed in (1, 2)]
+    groups = trips.select(*digest).groupBy("digest_1", "digest_2").agg(_n().alias("copies"))
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("total_rows"),
         _n().alias("distinct_rows"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.operators import rhythms, traffic
+from tripkit.operators import rhythms, traffic, waiting
 from tripkit.plans import tables
 from tripkit.session import work_dir
 from tripkit.sources.trip_store import load_trips, read_trip_store
@@ -59,6 +59,11 @@ def zone_rhythm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rhythms.cluster_rhythms(tables.trips(spark, tables_dir))
 
 
+def taxi_wait_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where taxis stand idle after a drop-off, and where pickups find no free taxi."""
+    return waiting.taxi_waits(tables.trips(spark, tables_dir))
+
+
 def trip_store_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the trip tables of all exporters into one store divided by month, and read it back.
 
