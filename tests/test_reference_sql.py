@@ -64,6 +64,7 @@ CASES = {
     "peak_trips_in_progress": (traffic.peak_trips_in_progress, traffic.PEAK_TRIPS_IN_PROGRESS_SQL),
     "shareable_trips": (traffic.shareable_trips, traffic.SHAREABLE_TRIPS_SQL),
     "route_delay_by_hour": (traffic.route_delay_by_hour, traffic.ROUTE_DELAY_BY_HOUR_SQL),
+    "public_flow_release": (traffic.public_flow_release, traffic.PUBLIC_FLOW_RELEASE_SQL),
     "delivery_gap_audit": (completeness.delivery_gap_audit, completeness.DELIVERY_GAP_AUDIT_SQL),
     "missing_fee_recovery": (completeness.missing_fee_recovery, completeness.MISSING_FEE_RECOVERY_SQL),
     "trip_store_load": (traffic.trip_store_load, traffic.TRIP_STORE_LOAD_SQL),
@@ -122,6 +123,7 @@ def odd_dir(data_root):
         "top_pickup_zones_by_borough",
         "peak_trips_in_progress",
         "shareable_trips",
+        "public_flow_release",
         "delivery_gap_audit",
         "missing_fee_recovery",
         "trip_store_load",

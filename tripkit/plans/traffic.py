@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.operators import rhythms, traffic, waiting
+from tripkit.operators import release, rhythms, shifts, traffic, waiting
 from tripkit.plans import tables
 from tripkit.session import work_dir
 from tripkit.sources.trip_store import load_trips, read_trip_store
@@ -64,6 +66,30 @@ def taxi_wait_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return waiting.taxi_waits(tables.trips(spark, tables_dir))
 
 
+def zone_demand_shifts(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2019, 1, 1), last: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """When each zone's daily demand moved to a lasting new level, and the levels."""
+    return shifts.demand_stretches(tables.trips(spark, tables_dir), first, last)
+
+
+def public_flow_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys between areas for publication: every figure rests on at least ten journeys."""
+    return release.release_flows(tables.trips(spark, tables_dir), tables.zones(spark, tables_dir))
+
+
+PUBLIC_FLOW_RELEASE_SQL = """
+WITH labels AS (SELECT LocationID AS id, min(Borough) AS borough FROM taxi_zones GROUP BY 1),
+journeys AS (SELECT DISTINCT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID AS a, DOLocationID AS b, trip_distance FROM yellow_trips),
+zone_groups AS (SELECT CAST(p AS DATE) AS date, a, b, date_sub('second', p, d) AS s, count(*) OVER (PARTITION BY CAST(p AS DATE), a, b) AS n FROM journeys),
+coarse AS (SELECT date, coalesce(f.borough, 'Unknown') AS a, coalesce(t.borough, 'Unknown') AS b, s
+           FROM zone_groups LEFT JOIN labels f ON a = f.id LEFT JOIN labels t ON b = t.id WHERE n < 10),
+borough_groups AS (SELECT *, count(*) OVER (PARTITION BY date, a, b) AS n FROM coarse)
+SELECT 1 AS level, date AS from_date, CAST(a AS VARCHAR) AS pickup_area, CAST(b AS VARCHAR) AS dropoff_area, count(*) AS journeys, avg(s) AS avg_seconds
+FROM zone_groups WHERE n >= 10 GROUP BY ALL
+UNION ALL SELECT 2, date, a, b, count(*), avg(s) FROM borough_groups WHERE n >= 10 GROUP BY ALL
+UNION ALL SELECT 3, CAST(date_trunc('month', date) AS DATE), a, b, count(*), avg(s) FROM borough_groups WHERE n < 10 GROUP BY ALL HAVING count(*) >= 10
+"""
+
+
 def trip_store_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the trip tables of all exporters into one store divided by month, and read it back.
 
