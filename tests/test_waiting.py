@@ -63,3 +63,13 @@ def test_the_last_moment_of_a_wait_and_no_trips(spark, tmp_path):
     ]
     check(spark, tmp_path / "edges", rows)
     check(spark, tmp_path / "none", [])
+
+
+def test_more_trips_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(waiting, "ROWS_PER_TASK", 20)
+    at = ts("2020-02-01 06:00:00")
+    minute = dt.timedelta(minutes=1)
+    rows = [trip_row(at + 97 * i * minute, at + (97 * i + 30) * minute, 1, 1 + i % 3, 1 + i % 2, 0) for i in range(200)]
+    check(spark, tmp_path / "spread", rows)
+    moments = waiting._zone_moments(tables.trips(spark, str(tmp_path / "spread")), 3600)
+    assert moments.rdd.getNumPartitions() == 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ moment. A busy zone is spread over as many tasks as it has dates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +28,14 @@ SECOND = 1_000_000
 DAY = 86_400 * SECOND
 # Beyond any number of trips.
 FAR = 1 << 60
+# Sorting and counting this many rows takes a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def _by_date(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Spread the dates of all zones over as many tasks as ``n_rows`` rows need."""
+    parts = max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, ZONE, "day")
 
 
 def _zone_moments(trips: DataFrame, patience_seconds: int) -> DataFrame:
@@ -41,11 +50,12 @@ def _zone_moments(trips: DataFrame, patience_seconds: int) -> DataFrame:
         event(DO_ID, micros(DROPOFF), 0, 1, 0),
         event(DO_ID, micros(DROPOFF) + patience_seconds * SECOND, 0, 0, 1),
     )
-    moments = trip.select(F.inline(events)).groupBy(ZONE, "at").agg(*[F.sum(c).alias(c) for c in ("pickups", "dropoffs", "leaving")])
-    return moments.withColumn("day", F.floor(F.col("at") / DAY))
+    dated = trip.select(F.inline(events)).withColumn("day", F.floor(F.col("at") / DAY))
+    spread = _by_date(dated, 3 * trips.count())
+    return spread.groupBy(ZONE, "day", "at").agg(*[F.sum(c).alias(c) for c in ("pickups", "dropoffs", "leaving")])
 
 
-def _with_limits(moments: DataFrame) -> DataFrame:
+def _with_limits(moments: DataFrame, n_moments: int) -> DataFrame:
     """Add the zone's running counts, and the limits ``low`` and ``high`` that a moment sets.
 
     Limits are for the number of drop-offs that are over, less all pickups so
@@ -56,7 +66,7 @@ def _with_limits(moments: DataFrame) -> DataFrame:
     days = moments.groupBy(ZONE, "day").agg(*[F.sum(c).alias(c) for c in counts])
     days = days.select(ZONE, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in counts])
     so_far = Window.partitionBy(ZONE, "day").orderBy("at")
-    running = moments.join(days, [ZONE, "day"]).withColumns({f"all_{c}": F.col(f"{c}_before") + F.sum(c).over(so_far) for c in counts})
+    running = _by_date(moments.join(days, [ZONE, "day"]), n_moments).withColumns({f"all_{c}": F.col(f"{c}_before") + F.sum(c).over(so_far) for c in counts})
     gone = F.col("all_leaving") - F.col("leaving")  # taxis may still be taken in their last moment
     return running.select(
         ZONE, "day", "at", *counts, "all_pickups", gone.alias("gone"),
@@ -78,9 +88,9 @@ def _keep_within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _follow(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Add the level ``before`` and ``after`` each row of a group, in ``order``."""
+    """Add the level ``before`` and ``after`` each row of a group, in ``order``; a group's rows are in one partition."""
     first = F.row_number().over(Window.partitionBy(*group).orderBy(order)) == 1
-    ordered = rows.withColumn("opens", first).repartition(*group).sortWithinPartitions(*group, order)
+    ordered = rows.withColumn("opens", first).sortWithinPartitions(*group, order)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema)
     return ordered.mapInPandas(_keep_within, f"{fields}, before long, after long")
 
@@ -94,15 +104,16 @@ def taxi_waits(trips: DataFrame, patience_seconds: int = 3600) -> DataFrame:
     trip; trips that end no later than they start don't count.
     """
     moments = materialize(_zone_moments(trips, patience_seconds), "zone-moments")
-    limited = materialize(_with_limits(moments), "zone-limits")
+    n_moments = moments.count()
+    limited = materialize(_with_limits(moments, n_moments), "zone-limits")
 
     # What a date makes of the lowest and of the highest level are its own limits.
     ordered = F.array_sort(F.collect_list(F.struct("at", "low", "high")))
     through = lambda level: F.aggregate("moments", F.lit(level), lambda x, m: F.least(F.greatest(x, m["low"]), m["high"]))
-    days = limited.groupBy(ZONE, "day").agg(ordered.alias("moments")).select(ZONE, "day", through(-FAR).alias("low"), through(FAR).alias("high"))
+    days = _by_date(limited, n_moments).groupBy(ZONE, "day").agg(ordered.alias("moments")).select(ZONE, "day", through(-FAR).alias("low"), through(FAR).alias("high"))
     starts = _follow(days.withColumn("start", F.lit(0).cast("long")), [ZONE], "day").select(ZONE, "day", F.col("before").alias("start"))
 
-    followed = _follow(limited.join(starts, [ZONE, "day"]), [ZONE, "day"], "at")
+    followed = _follow(_by_date(limited.join(starts, [ZONE, "day"]), n_moments), [ZONE, "day"], "at")
     over = F.col("after") + F.col("all_pickups")
     over_before = F.greatest(F.col("before") + F.col("all_pickups") - F.col("pickups"), F.col("gone"))
     # Of the taxis in their last moment, those whose number is over by now were taken.
