@@ -36,6 +36,15 @@ def test_time_split(spark):
     assert (train.count(), test.count()) == (1, 1)
 
 
+def test_large_training_tables_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 50)
+    train = spark.range(0, 1000, 1, 2).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("y"), F.lit("A").alias("pu_borough"), F.lit("B").alias("do_borough"))
+    dealt = models._dealt_out(train, "y", ["x"])
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 52
+    assert sorted(r[0] for r in dealt.select("__f_x").collect()) == [float(i) for i in range(1000)]
+
+
 def test_features_keep_trips_with_unknown_zones(spark):
     trips = spark.createDataFrame(
         [("2020-12-05 10:00:00", "2020-12-05 10:30:00", 999, 1, "N"), ("2020-12-05 11:00:00", "2020-12-05 11:10:00", 1, 5, "Y")],
