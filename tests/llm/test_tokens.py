@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripkit.llm import bpe, token_store
+from tripkit.llm.words import split_words, text_slices
 
 SCHEMA = "doc_id long, text string, id string, ids long"
 ODD_TEXTS = [
@@ -48,6 +50,18 @@ def test_encoding_equals_the_library(spark, rows):
         assert got[key]["decoded"] == decoded[key] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_new_words_takes_little_memory():
+    encoder, rng = bpe.WordEncoder(definition("word_bpe_49k.json")), random.Random(4)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(500)) for _ in range(200)]
+    tracemalloc.start()
+    try:
+        for _, part in text_slices(pa.record_batch({"text": texts}), "text", bpe.ENCODE_BYTES):
+            encoder.encode_words(split_words(part)[0].to_pylist())
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_direct_codes_return_every_id():
     rng = np.random.default_rng(1)
     for ids in ([], [0], [255, 256, 70_000, 2**32 - 1], rng.integers(0, 2 ** rng.integers(1, 33, 5000))):

@@ -36,8 +36,8 @@ END = "\U0010fffd"
 GAP = "\U0010fffc"
 CACHED_WORDS = 200_000
 PAIR_BITS = 20
-# Encoding needs many times the memory of its text, so it takes small slices.
-ENCODE_BYTES = 1 << 20
+# Encoding new words needs over a hundred times the memory of their text, so it takes small slices.
+ENCODE_BYTES = 1 << 18
 
 
 def packed(ids: list[int]) -> bytes:
@@ -60,7 +60,8 @@ class WordEncoder:
         model = content["model"]
         if model["type"] != "BPE" or model.get("end_of_word_suffix") != WORD_END or content["decoder"] is not None:
             raise ValueError("expected a BPE vocabulary with word ends and no decoder")
-        self.rules = Tokenizer.from_str(definition)
+        # Only the rules for normalizing and cutting are needed from the library, not its copy of the vocabulary.
+        self.rules = Tokenizer.from_str(json.dumps({**content, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.specials = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else re.compile("(?!)")
         self.ids = model["vocab"]
