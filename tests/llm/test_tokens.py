@@ -62,6 +62,17 @@ def test_encoding_new_words_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_common_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
+    encoder, given = bpe.WordEncoder(definition("word_bpe_49k.json")), []
+    encode = encoder.encode_pieces
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: given.extend(pieces) or encode(pieces))
+    common, rng = ["common" + "abcdefghij"[i] for i in range(10)], random.Random(5)
+    for _ in range(20):
+        encoder.encode_words(common + ["".join(rng.choices("klmnopqrs", k=12)) for _ in range(20)])
+    assert len(given) == 10 + 20 * 20
+
+
 def test_direct_codes_return_every_id():
     rng = np.random.default_rng(1)
     for ids in ([], [0], [255, 256, 70_000, 2**32 - 1], rng.integers(0, 2 ** rng.integers(1, 33, 5000))):

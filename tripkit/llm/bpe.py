@@ -1,11 +1,11 @@
 """Byte-pair encoding in linear time, and decoding through an offset table.
 
-The encoder doesn't replay merges. An Aho-Corasick automaton finds every token
-in a piece of text in one pass. From the left, the longest token is taken that
-may follow the one before it; where none may, the last token is taken back and
-a shorter one tried. Two tokens may be neighbours if no merge would join parts
-of both. A sequence whose neighbours all pass is
-the encoding that the merges would give.
+The encoder doesn't replay merges. From the left of a piece of text, the longest
+token is taken that may follow the one before it; where none may, the last token
+is taken back and a shorter one tried. A prefix tree of the vocabulary gives the
+longest token at a place, and a table the next shorter one. Two tokens may be
+neighbours if no merge would join parts of both. A sequence whose neighbours all
+pass is the encoding that the merges would give.
 
 Each distinct word of a slice of documents is encoded once and its ids are
 then gathered for all its places.
@@ -19,9 +19,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,8 +34,10 @@ END = "\U0010fffd"
 GAP = "\U0010fffc"
 CACHED_WORDS = 200_000
 PAIR_BITS = 20
-# Encoding new words needs over a hundred times the memory of their text, so it takes small slices.
-ENCODE_BYTES = 1 << 18
+NONE, UNSEEN = -1, -2  # in place of a token
+ENCODE_BYTES = 1 << 20
+# Encoding new words needs many times the memory of their text, so only some are encoded at a time.
+NEW_WORDS = 10_000
 
 
 def packed(ids: list[int]) -> bytes:
@@ -48,6 +48,59 @@ def packed(ids: list[int]) -> bytes:
     return values.tobytes()
 
 
+class PrefixTree:
+    """The longest token at any place of a text, for many places together.
+
+    The tree is a sorted array of its edges, each a node and a letter; the edge
+    at position ``i`` leads to node ``i + 1``.
+    """
+
+    def __init__(self, tokens: dict[int, str], count: int):
+        ids = np.fromiter(tokens, np.int64, len(tokens))
+        lengths = np.fromiter(map(len, tokens.values()), np.int64, len(tokens))
+        codes = np.frombuffer("".join(tokens.values()).encode("utf-32-le"), "<u4")
+        known = np.unique(codes)
+        # Letters are numbered from 1; 0 stands for all that no token has.
+        self.letters = np.zeros(sys.maxunicode + 1, np.int32)
+        self.letters[known] = np.arange(1, len(known) + 1)
+        self.width = len(known) + 1
+        self.sizes = np.zeros(count, np.int64)
+        self.sizes[ids] = lengths
+        self.shorter = np.full(count, NONE, np.int32)  # the longest token that each one begins with
+        text, starts = self.letters[codes], np.cumsum(lengths) - lengths
+        node, best = np.zeros(len(ids), np.int64), np.full(len(ids), NONE, np.int32)
+        edges, ends, total, depth = [], [np.array([NONE], np.int32)], 0, 0
+        while len(ids):
+            level, place = np.unique(node * self.width + text[starts + depth], return_inverse=True)
+            node = place + total + 1
+            depth, total = depth + 1, total + len(level)
+            whole = lengths == depth
+            end = np.full(len(level), NONE, np.int32)
+            end[place[whole]] = ids[whole]
+            self.shorter[ids[whole]] = best[whole]
+            best = np.where(end[place] == NONE, best, end[place])
+            edges.append(level)
+            ends.append(end)
+            ids, lengths, starts, node, best = (x[~whole] for x in (ids, lengths, starts, node, best))
+        self.edges, self.ends = np.concatenate([*edges, [np.iinfo(np.int64).max]]), np.concatenate(ends)
+
+    def letters_of(self, text: str) -> np.ndarray:
+        return self.letters[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+
+    def longest(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The longest token that begins at each of ``places``, or ``NONE``. The text ends with a letter of no token."""
+        found = np.full(len(places), NONE, np.int32)
+        every, node, at = np.arange(len(places)), np.zeros(len(places), np.int64), places
+        while len(every):
+            wanted = node * self.width + text[at]
+            edge = np.searchsorted(self.edges, wanted)
+            on = self.edges[edge] == wanted
+            every, node, at = every[on], edge[on] + 1, at[on] + 1
+            end = self.ends[node]
+            found[every[end != NONE]] = end[end != NONE]
+        return found
+
+
 class WordEncoder:
     """Encodes distinct words for a tokenizer file whose vocabulary marks word ends.
 
@@ -76,15 +129,13 @@ class WordEncoder:
                 raise ValueError("expected one merge for each token, after those of its parts")
             self.ranks[pair] = rank
             self.made[token], (self.first[token], self.second[token]) = rank, pair
-        self.automaton = ahocorasick.Automaton()
-        self.sizes = np.zeros(count, np.int64)
+        tokens = {}
         for token, i in self.ids.items():
             # A token whose parts would be torn apart by an earlier merge never arises.
             if self.first[i] < 0 or self._may_follow(self.first[i], self.second[i], self.made[i]):
-                plain = token[: -len(WORD_END)] + END if token.endswith(WORD_END) and token != WORD_END else token
-                self.automaton.add_word(plain, i)
-                self.sizes[i] = len(plain)
-        self.automaton.make_automaton()
+                tokens[i] = token[: -len(WORD_END)] + END if token.endswith(WORD_END) and token != WORD_END else token
+        self.tree = PrefixTree(tokens, count)
+        self.sizes = self.tree.sizes
         self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self.words: dict[str, bytes] = {}
         by_id = {i: t for t, i in (self.ids | self.specials).items()}
@@ -113,7 +164,7 @@ class WordEncoder:
 
     def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``_may_follow`` for many pairs (left -1: start of a piece), with a table of pairs seen before."""
-        pairs = (left + 1) * len(self.sizes) + right
+        pairs = (left.astype(np.int64) + 1) * len(self.sizes) + right
         slots = (pairs.astype(np.uint64) * GOLDEN) >> np.uint64(64 - PAIR_BITS)
         known = self.pairs[slots]
         new = np.flatnonzero(known >> 1 != pairs)
@@ -128,28 +179,26 @@ class WordEncoder:
         """Ids of each piece. All pieces advance together, by one token or one step back at a time."""
         if not pieces:
             return []
-        text = "".join([piece + END + GAP for piece in pieces])
-        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)[::-1]
-        starts = found[:, 0] - self.sizes[found[:, 1]] + 1
-        # The tokens that begin at each place, longest first, and the next one to try there.
-        tokens = np.append(found[np.argsort(starts, kind="stable"), 1], 0)
-        limit = np.cumsum(np.bincount(starts, minlength=len(text)))
-        upcoming = np.concatenate(([0], limit[:-1]))
-        last = np.full(len(text), -1)  # the token that ends before each place
+        text = self.tree.letters_of("".join([piece + END + GAP for piece in pieces]))
+        upcoming = np.full(len(text), UNSEEN, np.int32)  # the token to try next at each place
+        last = np.full(len(text), NONE, np.int32)  # the token that ends before each place
         goals = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 2) - 1
         at, goal = np.concatenate(([0], goals[:-1] + 1)), goals
         # A valid encoding of the text up to a place is unique, so a token
         # that failed at a place fails there for good.
         while len(at):
-            left, token = last[at], tokens[upcoming[at]]
-            stuck = upcoming[at] == limit[at]
+            unseen = at[upcoming[at] == UNSEEN]
+            upcoming[unseen] = self.tree.longest(text, unseen)
+            left, token = last[at], upcoming[at]
+            stuck = token == NONE
             if (left[stuck] < 0).any():
                 raise ValueError("a piece of text has characters outside the vocabulary")
             fits = ~stuck & self._fit(left, token)
             ahead = at + self.sizes[token]
             last[ahead[fits]] = token[fits]
             tried = np.where(stuck, at - self.sizes[left], at)
-            upcoming[tried[~fits]] += 1
+            failed = tried[~fits]
+            upcoming[failed] = self.tree.shorter[upcoming[failed]]
             at = np.where(fits, ahead, tried)
             going = at < goal
             at, goal = at[going], goal[going]
@@ -189,16 +238,19 @@ class WordEncoder:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = words
-        is_odd = [len(w.split()) != 1 or self.special.search(w) is not None for w in new]
-        plain = [w for w, odd in zip(new, is_odd) if not odd]
-        fresh = dict(zip(plain, self._encode_plain(plain)))
-        fresh.update((w, self._encode_odd(w)) for w, odd in zip(new, is_odd) if odd)
-        found = [fresh[w] if w in fresh else self.words[w] for w in words]
-        self.words.update(list(fresh.items())[:CACHED_WORDS])
+        plain = [w for w in words if w not in self.words]
+        text = " ".join(plain)
+        if text.split() != plain or self.special.search(text):
+            odd = {w for w in plain if len(w.split()) != 1 or self.special.search(w)}
+            self.words.update((w, self._encode_odd(w)) for w in odd)
+            plain = [w for w in plain if w not in odd]
+        for start in range(0, len(plain), NEW_WORDS):
+            part = plain[start : start + NEW_WORDS]
+            self.words.update(zip(part, self._encode_plain(part)))
+        found = [self.words[w] for w in words]
+        if len(self.words) > CACHED_WORDS:
+            # The words in use stay, as the common ones are among them.
+            self.words = dict(zip(words[:CACHED_WORDS], found))
         return found
 
 
