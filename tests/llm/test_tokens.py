@@ -62,6 +62,16 @@ def test_encoding_new_words_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_slices_copy_only_their_own_text():
+    batch = pa.record_batch({"text": pa.array([None] + ["Ab " * 3000] * 1000)})
+    before, sizes = pa.total_allocated_bytes(), []
+    for rows, texts in text_slices(batch, "text", 1 << 16):
+        assert texts.to_pylist() == [t or "" for t in rows.column("text").to_pylist()]
+        sizes.append(pa.total_allocated_bytes() - before)
+        assert set(split_words(texts, lower=True)[0].to_pylist()) == {"ab"}
+    assert max(sizes) < 1 << 20
+
+
 def test_common_words_are_encoded_once(monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
     encoder, given = bpe.WordEncoder(definition("word_bpe_49k.json")), []

@@ -117,20 +117,20 @@ class WordEncoder:
         self.rules = Tokenizer.from_str(json.dumps({**content, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.specials = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else re.compile("(?!)")
-        self.ids = model["vocab"]
-        count = max(self.ids.values()) + 1
+        vocabulary = model["vocab"]
+        count = max(vocabulary.values()) + 1
         # The merge that makes each token: its rank and the two parts; characters have none.
         self.ranks: dict[tuple[int, int], int] = {}
         self.made, self.first, self.second = [0] * count, [-1] * count, [-1] * count
         for rank, merge in enumerate(model["merges"]):
             one, two = merge if isinstance(merge, list) else merge.split(" ")
-            pair, token = (self.ids[one], self.ids[two]), self.ids[one + two]
+            pair, token = (vocabulary[one], vocabulary[two]), vocabulary[one + two]
             if self.first[token] >= 0 or max(self.made[pair[0]], self.made[pair[1]]) > rank:
                 raise ValueError("expected one merge for each token, after those of its parts")
             self.ranks[pair] = rank
             self.made[token], (self.first[token], self.second[token]) = rank, pair
         tokens = {}
-        for token, i in self.ids.items():
+        for token, i in vocabulary.items():
             # A token whose parts would be torn apart by an earlier merge never arises.
             if self.first[i] < 0 or self._may_follow(self.first[i], self.second[i], self.made[i]):
                 tokens[i] = token[: -len(WORD_END)] + END if token.endswith(WORD_END) and token != WORD_END else token
@@ -138,7 +138,7 @@ class WordEncoder:
         self.sizes = self.tree.sizes
         self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self.words: dict[str, bytes] = {}
-        by_id = {i: t for t, i in (self.ids | self.specials).items()}
+        by_id = {i: t for t, i in (vocabulary | self.specials).items()}
         names = [by_id[i] for i in range(len(by_id))]
         # Arrow keeps these strings in one buffer with a table of offsets.
         self.texts = pa.array([name + " " for name in names], pa.large_string())
@@ -238,7 +238,8 @@ class WordEncoder:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
-        plain = [w for w in words if w not in self.words]
+        found = list(map(self.words.get, words))
+        plain = [w for w, ids in zip(words, found) if ids is None]
         text = " ".join(plain)
         if text.split() != plain or self.special.search(text):
             odd = {w for w in plain if len(w.split()) != 1 or self.special.search(w)}
@@ -247,7 +248,7 @@ class WordEncoder:
         for start in range(0, len(plain), NEW_WORDS):
             part = plain[start : start + NEW_WORDS]
             self.words.update(zip(part, self._encode_plain(part)))
-        found = [self.words[w] for w in words]
+        found = [self.words[w] if ids is None else ids for w, ids in zip(words, found)]
         if len(self.words) > CACHED_WORDS:
             # The words in use stay, as the common ones are among them.
             self.words = dict(zip(words[:CACHED_WORDS], found))
@@ -307,6 +308,8 @@ def encode(docs: DataFrame, definition: str, decoded: bool = False, id_column: s
                 if decoded:
                     columns["decoded"] = decode_ids(encoder, ids, at)
                 yield pa.record_batch(columns)
+        # The process may go on to other work.
+        encoder.words = {}
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

@@ -24,13 +24,14 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
 
     Yields the rows and their texts, with null texts as empty ones.
     """
-    texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    texts = batch.column(column).cast(pa.large_string())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(ends):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
-        yield batch.slice(start, stop - start), texts.slice(start, stop - start)
+        # Filling copies the text, so it takes one slice at a time.
+        yield batch.slice(start, stop - start), pc.fill_null(texts.slice(start, stop - start), "")
         start = stop
 
 
