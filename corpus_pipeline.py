@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripkit.llm import bpe, decontamination, jobs, line_dedup, quality, similarity
 from tripkit.operators.zones import checked_broadcast
-from tripkit.session import materialize
+from tripkit.session import materialize, small_batches
 
 
 KNOWN = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -37,6 +37,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
+    small_batches(spark)
     return _restored(quality.keep_good(_set_aside(docs)), docs.columns)
 
 
@@ -46,6 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     A document goes if what is left of it breaks the fixed rules for quality,
     such as a few words between two passages.
     """
+    small_batches(spark)
     whole = _set_aside(docs).withColumn("length", F.length("text"))
     cleaned = materialize(line_dedup.remove_repeated_lines(whole).withColumn("row", F.monotonically_increasing_id()), "cleaned")
     measures = quality.measure(cleaned.where(F.length("text") < F.col("length")), id_column="row")
@@ -68,6 +70,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of rows that repeat an id, one stays. Documents without an id come last in their group.
     """
+    small_batches(spark)
     # A document without an id is known by its text meanwhile, by a number above the usual ids.
     stand_in = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     named = _set_aside(docs).withColumn("unnamed", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", stand_in))
@@ -84,6 +87,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian unsigned 32-bit integers."""
+    small_batches(spark)
     ids = bpe.encode(docs, jobs.tokenizer_definition(jobs.WORD_TOKENIZER))
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 

@@ -43,3 +43,19 @@ def test_other_columns_survive_every_step(spark, tmp_path):
         kept = step(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
         assert sorted(r[5:] for r in kept.collect()) == [r[5:] for r in rows]
+
+
+def test_texts_reach_python_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes], pa.int64())})
+
+    for step in (corpus_pipeline.drop_low_quality, corpus_pipeline.to_tokens):
+        own = spark.newSession()
+        docs = own.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text", "'en' AS lang", "'a' AS source", "5000L AS n_chars")
+        step(own, docs, str(tmp_path))
+        found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 15_000_000 and max(found) < 4_000_000
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    corpus_pipeline.to_tokens(own, docs, str(tmp_path))
+    assert own.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1m"

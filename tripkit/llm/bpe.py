@@ -32,7 +32,7 @@ from tripkit.llm.words import GOLDEN, split_words, text_slices
 WORD_END = "</w>"
 END = "\U0010fffd"
 GAP = "\U0010fffc"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 PAIR_BITS = 20
 NONE, UNSEEN = -1, -2  # in place of a token
 ENCODE_BYTES = 1 << 20

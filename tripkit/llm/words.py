@@ -33,6 +33,8 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
         # Filling copies the text, so it takes one slice at a time.
         yield batch.slice(start, stop - start), pc.fill_null(texts.slice(start, stop - start), "")
         start = stop
+        # Arrow would keep what the slice took, also while the process waits for other work.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
